@@ -74,6 +74,17 @@ FROM d GROUP BY 1, 2
 """
 
 
+# Reference SQL (DuckDB): the curated order table.
+ORDERS_CURATED_BY_MONTH_SQL = """
+SELECT DISTINCT ID_PEDIDO,
+       CASE WHEN nfc_normalize(trim(PRODUTO)) <> '' THEN nfc_normalize(trim(PRODUTO)) END AS PRODUTO,
+       VALOR_UNITARIO, QUANTIDADE, DATA_CRIACAO,
+       CASE WHEN upper(trim(UF)) IN (SELECT uf FROM estados) THEN upper(trim(UF)) END AS UF,
+       ID_CLIENTE, strftime(timezone('UTC', DATA_CRIACAO), '%Y-%m') AS mes
+FROM pedidos WHERE ID_PEDIDO IS NOT NULL AND DATA_CRIACAO IS NOT NULL
+"""
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact copies collapsed to one row (null equals null)."""
     return df.distinct()
@@ -195,3 +206,29 @@ def product_revenue_by_month(orders: DataFrame) -> DataFrame:
         F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").alias("revenue"),
     )
+
+
+def curated_orders(orders: DataFrame, states: DataFrame) -> DataFrame:
+    """Orders with id and creation time, state and product cleaned, exact copies collapsed.
+
+    ``UF`` becomes the trimmed, upper-cased code or null when it is not a
+    state; ``PRODUTO`` is trimmed and NFC-composed (empty becomes null).
+    ``mes`` is the UTC creation month. Rows equal after cleaning collapse;
+    different versions of an id stay. ``states`` (27 rows) is broadcast.
+    """
+    from orderlens.functions import cleaned_product
+
+    codes = F.broadcast(states.select(F.col("uf").alias("_code")).distinct())
+    base = orders.where(F.col("ID_PEDIDO").isNotNull() & F.col("DATA_CRIACAO").isNotNull())
+    with_code = base.join(codes, cleaned_code("UF") == F.col("_code"), "left")
+    cleaned = with_code.select(
+        "ID_PEDIDO",
+        cleaned_product("PRODUTO").alias("PRODUTO"),
+        "VALOR_UNITARIO",
+        "QUANTIDADE",
+        "DATA_CRIACAO",
+        F.col("_code").alias("UF"),
+        "ID_CLIENTE",
+        utc_month("DATA_CRIACAO").alias("mes"),
+    )
+    return cleaned.distinct()

@@ -134,6 +134,21 @@ GROUP BY o.UF
 """
 
 
+# Reference SQL (DuckDB): row, null and distinct counts of each order and payment column.
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT 'pedidos' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+        f"count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values FROM pedidos"
+        for c in ORDER_COLUMNS
+    ]
+    + [
+        f"SELECT 'pagamentos', '{name}', count(*), count(*) - count({expr}), count(DISTINCT {expr}) FROM pagamentos"
+        for name, expr in [(c, c) for c in PAYMENT_COLUMNS]
+        + [("avaliacao_fraude.fraude", "avaliacao_fraude.fraude"), ("avaliacao_fraude.score", "avaliacao_fraude.score")]
+    ]
+)
+
+
 def _distinct_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).select(F.col(key).alias(alias)).distinct()
 

@@ -71,16 +71,14 @@ ORDER BY rank LIMIT 10
 
 # Reference SQL (DuckDB): the report reduced to one row per order.
 DECLINED_LEGITIMATE_ORDERS_SQL = f"""
-WITH r AS {_REPORT}
-SELECT id_pedido,
-       arg_min(UF, k) AS UF,
-       arg_min(data_pedido, k) AS data_pedido,
-       max(valor_total) AS valor_total,
-       count(*) AS qualifying_payments,
-       coalesce(string_agg(DISTINCT forma_pagamento, ',' ORDER BY forma_pagamento), '') AS methods
-FROM (SELECT *, row_number() OVER (PARTITION BY id_pedido ORDER BY UF NULLS FIRST,
-             forma_pagamento NULLS FIRST, data_pedido NULLS FIRST) AS k FROM r) t
-GROUP BY id_pedido
+WITH r AS {_REPORT},
+k AS (SELECT *, row_number() OVER (PARTITION BY id_pedido ORDER BY UF NULLS FIRST,
+             forma_pagamento NULLS FIRST, data_pedido NULLS FIRST) AS k FROM r),
+g AS (SELECT id_pedido, max(valor_total) AS valor_total, count(*) AS qualifying_payments,
+             coalesce(string_agg(DISTINCT forma_pagamento, ',' ORDER BY forma_pagamento), '') AS methods
+      FROM r GROUP BY id_pedido)
+SELECT g.id_pedido, k.UF, k.data_pedido, g.valor_total, g.qualifying_payments, g.methods
+FROM g JOIN k ON g.id_pedido = k.id_pedido AND k.k = 1
 """
 
 

@@ -10,12 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators import landing
 from orderlens.operators import orders as order_ops
 from orderlens.operators import payments as payment_ops
 from orderlens.operators import quality
 from orderlens.operators import report as report_ops
 from orderlens.operators import summaries
-from orderlens.sources.tables import read_orders, read_payments, read_states
+from orderlens.plans import landing_job
+from orderlens.plans.report_job import audit_report, publish_report
+from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
+from orderlens.session import new_work_dir
+from orderlens.sinks.publish import publish_parquet
+from orderlens.sources import text
+from orderlens.sources.tables import (
+    read_order_lines,
+    read_orders,
+    read_payment_lines,
+    read_payments,
+    read_states,
+)
 
 DEFAULT_YEAR = 2025
 
@@ -217,3 +230,139 @@ def attempts_per_order_distribution(spark: SparkSession, base_dir: str) -> DataF
 def declined_legitimate_share_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per state, the share of order-payment pairs that were declined but legitimate."""
     return quality.declined_legitimate_share_by_state(read_orders(spark, base_dir), read_payments(spark, base_dir))
+
+
+def scan_orders_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered order lines parsed into the seven order columns."""
+    return text.parse_order_lines(read_order_lines(spark, base_dir))
+
+
+def scan_payments_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered payment JSON lines parsed into the six payment columns."""
+    return text.parse_payment_lines(read_payment_lines(spark, base_dir))
+
+
+def input_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per delivered file with month, line count, data rows and header check."""
+    return landing.input_file_inventory(read_order_lines(spark, base_dir), read_payment_lines(spark, base_dir))
+
+
+def orders_landing_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validates delivered order lines into a clean and a quarantine table; returns both."""
+    work = new_work_dir(spark, "orders-landing")
+    validated = landing.validate_order_lines(read_order_lines(spark, base_dir), read_states(spark, base_dir))
+    landing_job.write_validated(validated, f"{work}/clean", f"{work}/quarantine", ORDER_COLUMNS)
+    return landing_job.read_validated(spark, f"{work}/clean", f"{work}/quarantine", ORDER_COLUMNS)
+
+
+def payments_landing_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validates delivered payment lines into a clean and a quarantine table; returns both."""
+    work = new_work_dir(spark, "payments-landing")
+    validated = landing.validate_payment_lines(read_payment_lines(spark, base_dir))
+    landing_job.write_validated(validated, f"{work}/clean", f"{work}/quarantine", PAYMENT_COLUMNS)
+    return landing_job.read_validated(spark, f"{work}/clean", f"{work}/quarantine", PAYMENT_COLUMNS)
+
+
+def _load_orders(spark: SparkSession, base_dir: str, table: str) -> str:
+    landing_job.load_order_files(
+        spark, read_orders(spark, base_dir), read_order_lines(spark, base_dir), read_states(spark, base_dir), table
+    )
+    return table
+
+
+def _load_payments(spark: SparkSession, base_dir: str, table: str) -> str:
+    landing_job.load_payment_files(spark, read_payments(spark, base_dir), read_payment_lines(spark, base_dir), table)
+    return table
+
+
+def orders_upsert_from_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order table after merging every valid landing order by id (latest version wins)."""
+    table = _load_orders(spark, base_dir, new_work_dir(spark, "orders-table"))
+    return landing_job.order_table(spark, table)
+
+
+def payments_append_from_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The payment table after appending every valid landing payment once per file."""
+    table = _load_payments(spark, base_dir, new_work_dir(spark, "payments-table"))
+    return landing_job.payment_table(spark, table)
+
+
+def landing_incremental_restart(spark: SparkSession, base_dir: str, files_per_run: int = 2) -> DataFrame:
+    """Loads all landing files over several small runs, stopping inside some of them.
+
+    Every third run is stopped after writing its new state but before
+    committing it; the next run resumes from the recorded progress.
+    """
+    orders_table = new_work_dir(spark, "orders-table")
+    payments_table = new_work_dir(spark, "payments-table")
+    base_orders, base_payments = read_orders(spark, base_dir), read_payments(spark, base_dir)
+    order_lines, payment_lines = read_order_lines(spark, base_dir), read_payment_lines(spark, base_dir)
+    states = read_states(spark, base_dir)
+    run = 0
+    while True:
+        run += 1
+        stop = run % 3 == 2
+        try:
+            done_orders = landing_job.load_order_files(
+                spark, base_orders, order_lines, states, orders_table, files_per_run, stop_before_commit=stop
+            )
+        except RuntimeError:
+            done_orders = ["stopped"]
+        try:
+            done_payments = landing_job.load_payment_files(
+                spark, base_payments, payment_lines, payments_table, files_per_run, stop_after_data=stop
+            )
+        except landing_job.StopRequested:
+            done_payments = ["stopped"]
+        if not done_orders and not done_payments:
+            break
+    statuses = [
+        landing_job.order_load_status(spark, orders_table),
+        landing_job.payment_load_status(spark, payments_table),
+    ]
+    return landing_job.status_frame(spark, statuses)
+
+
+def report_from_landing_merged(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The report over the order and payment tables after merging the landing files; published."""
+    orders_table = _load_orders(spark, base_dir, new_work_dir(spark, "orders-table"))
+    payments_table = _load_payments(spark, base_dir, new_work_dir(spark, "payments-table"))
+    report = report_ops.declined_legitimate_report(
+        landing_job.order_table(spark, orders_table), landing_job.payment_table(spark, payments_table), year
+    )
+    published, _ = publish_report(report, new_work_dir(spark, "report"), year)
+    return published
+
+
+def publish_report_replace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes the 2024 report, then the 2025 report, to one target; returns what it holds."""
+    target = new_work_dir(spark, "report")
+    publish_parquet(_report(spark, base_dir, 2024), target)
+    publish_parquet(_report(spark, base_dir, 2025), target)
+    return spark.read.parquet(target)
+
+
+def report_audit(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Publishes the year's report, reads it back and returns one row of checks."""
+    target = new_work_dir(spark, "report")
+    publish_parquet(_report(spark, base_dir, year), target)
+    return audit_report(spark.read.parquet(target), year)
+
+
+def orders_curated_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the curated order table partitioned by month and returns it."""
+    target = new_work_dir(spark, "orders-curated")
+    curated = order_ops.curated_orders(read_orders(spark, base_dir), read_states(spark, base_dir))
+    write_by_month(curated, target)
+    return spark.read.schema(curated.schema).parquet(target).select(*ORDER_COLUMNS, "mes")
+
+
+def write_by_month(curated: DataFrame, target: str) -> None:
+    """Writes (or refreshes) a month-partitioned table, replacing only the months present."""
+    (
+        curated.repartition("mes")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("mes")
+        .parquet(target)
+    )
