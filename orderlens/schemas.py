@@ -63,6 +63,15 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+# Delivered files kept as rows: file path, line number (from 1) and line text.
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("arquivo", T.StringType()),
+        T.StructField("linha", T.LongType()),
+        T.StructField("texto", T.StringType()),
+    ]
+)
+
 # The published report: names, case and order are part of its contract.
 REPORT_COLUMNS = ["id_pedido", "UF", "forma_pagamento", "valor_total", "data_pedido"]
 
