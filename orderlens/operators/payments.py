@@ -83,7 +83,7 @@ def approval_rate_by_method_month(payments: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isNull()).alias("unknown"),
     )
     decided = F.col("approved") + F.col("declined")
-    rate = F.when(decided > 0, F.col("approved").cast("double") / decided)
+    rate = F.when(decided > 0, F.try_divide(F.col("approved").cast("double"), decided))
     return agg.withColumn("approval_rate", rate)
 
 
@@ -137,7 +137,7 @@ def fraud_score_calibration(payments: DataFrame) -> DataFrame:
     return base.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(F.col("fraude")).alias("fraud"),
-        (F.count_if(F.col("fraude")) / F.count(F.lit(1))).alias("fraud_rate"),
+        F.try_divide(F.count_if(F.col("fraude")), F.count(F.lit(1))).alias("fraud_rate"),
         F.avg("score").alias("mean_score"),
     )
 
@@ -157,7 +157,7 @@ def payment_amount_anomalies(payments: DataFrame, threshold: float = 4.0) -> Dat
     joined = base.join(stats, "metodo")
     deviation = F.col("valor_pagamento") - F.col("_mean")
     return joined.where((F.col("_sd") > 0) & (F.abs(deviation) > F.lit(threshold) * F.col("_sd"))).select(
-        "id_pedido", "metodo", "valor_pagamento", (deviation / F.col("_sd")).alias("z")
+        "id_pedido", "metodo", "valor_pagamento", F.try_divide(deviation, F.col("_sd")).alias("z")
     )
 
 

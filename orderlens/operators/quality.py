@@ -377,5 +377,5 @@ def declined_legitimate_share_by_state(orders: DataFrame, payments: DataFrame) -
         "UF",
         F.col("pairs").cast("bigint"),
         F.col("declined_legitimate").cast("bigint"),
-        (F.col("declined_legitimate") / F.col("pairs")).alias("share"),
+        F.try_divide(F.col("declined_legitimate"), F.col("pairs")).alias("share"),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import landing
+from orderlens.operators import models as model_ops
 from orderlens.operators import orders as order_ops
 from orderlens.operators import payments as payment_ops
 from orderlens.operators import quality
@@ -366,3 +367,24 @@ def write_by_month(curated: DataFrame, target: str) -> None:
         .partitionBy("mes")
         .parquet(target)
     )
+
+
+def fraud_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trains the fraud model on payments before the cut-off, keeps it, and scores the newer ones."""
+    model_path = new_work_dir(spark, "fraud-model")
+    return model_ops.fraud_classifier(read_payments(spark, base_dir), read_orders(spark, base_dir), model_path)
+
+
+def score_isotonic_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud score calibrated into a probability by isotonic regression."""
+    return model_ops.isotonic_score_calibration(read_payments(spark, base_dir))
+
+
+def fraud_threshold_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fraud-score threshold with the best F1 against the verdict."""
+    return model_ops.fraud_threshold_search(read_payments(spark, base_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers clustered into four behaviour segments."""
+    return model_ops.customer_segments(read_orders(spark, base_dir), read_payments(spark, base_dir), k=4)

@@ -119,3 +119,19 @@ def stream_orders_landing_upsert(spark: SparkSession, base_dir: str) -> DataFram
         f"{work}/checkpoint",
     )
     return landing_streams.upserted_orders(spark, f"{work}/pedidos")
+
+
+def stream_fraud_scoring(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Trains and saves the fraud model, then scores arriving payments and flags likely fraud."""
+    from pyspark.ml import PipelineModel
+
+    from orderlens.operators import models
+    from orderlens.sources.tables import read_payments
+
+    work = new_work_dir(spark, "stream-fraud-scoring")
+    orders = read_orders(spark, base_dir)
+    models.train_fraud_model(read_payments(spark, base_dir), orders).write().save(f"{work}/model")
+    model = PipelineModel.load(f"{work}/model")
+    stream = models.flag_payments(model, payments_stream(spark, base_dir), orders, threshold)
+    run_to_files(stream, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{work}/out")

@@ -173,7 +173,7 @@ def sliding_fraud_rate(payments: DataFrame, length: str = "24 hours", slide: str
         "forma_pagamento",
         "payments",
         "fraud",
-        (F.col("fraud") / F.col("payments")).alias("fraud_rate"),
+        F.try_divide(F.col("fraud"), F.col("payments")).alias("fraud_rate"),
     )
 
 
