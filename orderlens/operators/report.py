@@ -17,7 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import declined_legitimate, in_calendar_year, order_total
+from orderlens.functions import (
+    cleaned_code,
+    cleaned_method,
+    declined_legitimate,
+    in_calendar_year,
+    normalized_key,
+    order_total,
+)
 
 REPORT_SORT_KEYS = ["UF", "forma_pagamento", "data_pedido"]
 
@@ -59,6 +66,21 @@ ORDER BY UF NULLS FIRST, forma_pagamento NULLS FIRST, data_pedido NULLS FIRST,
 LIMIT 20
 """
 
+# Reference SQL (DuckDB): the 2025 report with ids matched after trimming and lower-casing.
+REPORT_WITH_NORMALIZED_KEYS_SQL = """
+SELECT lower(trim(o.ID_PEDIDO)) AS id_pedido,
+       CASE WHEN upper(trim(o.UF)) <> '' THEN upper(trim(o.UF)) END AS UF,
+       CASE WHEN upper(trim(strip_accents(p.forma_pagamento))) <> ''
+            THEN upper(trim(strip_accents(p.forma_pagamento))) END AS forma_pagamento,
+       o.VALOR_UNITARIO * o.QUANTIDADE AS valor_total, o.DATA_CRIACAO AS data_pedido
+FROM pedidos o
+JOIN pagamentos p ON lower(trim(o.ID_PEDIDO)) = lower(trim(p.id_pedido))
+WHERE o.DATA_CRIACAO >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND o.DATA_CRIACAO < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+  AND NOT p.status AND NOT p.avaliacao_fraude.fraude
+ORDER BY UF NULLS FIRST, forma_pagamento NULLS FIRST, data_pedido NULLS FIRST
+"""
+
 
 def filter_declined_legitimate(payments: DataFrame) -> DataFrame:
     """Payments declined (``status`` false) whose fraud verdict is legitimate.
@@ -144,3 +166,27 @@ def report_preview(report: DataFrame, n: int = 20) -> DataFrame:
 def orders_with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order row paired with every payment row of the exact same id."""
     return join_orders_payments(orders, payments)
+
+
+def report_with_normalized_keys(orders: DataFrame, payments: DataFrame, year: int = 2025) -> DataFrame:
+    """The report with ids matched regardless of case and outer spaces, and text cleaned.
+
+    Ids are compared (and output) trimmed and lower-cased; the state is
+    trimmed and upper-cased; the method is also stripped of accents. Empty
+    cleaned values become null. Filters, totals, duplicates and the sort are
+    those of ``declined_legitimate_report``, applied to the cleaned values.
+    """
+    pays = filter_declined_legitimate(payments).select(
+        normalized_key("id_pedido").alias("_key"),
+        cleaned_method("forma_pagamento").alias("forma_pagamento"),
+        F.xxhash64("data_processamento", "valor_pagamento", "id_pedido").alias("_spread"),
+    )
+    orders_of_year = filter_order_year(orders, year).select(
+        normalized_key("ID_PEDIDO").alias("id_pedido"),
+        cleaned_code("UF").alias("UF"),
+        order_total("VALOR_UNITARIO", "QUANTIDADE").alias("valor_total"),
+        F.col("DATA_CRIACAO").alias("data_pedido"),
+    )
+    joined = orders_of_year.join(pays, F.col("id_pedido") == F.col("_key"))
+    report = joined.select("id_pedido", "UF", "forma_pagamento", "valor_total", "data_pedido", "_spread")
+    return sort_report(report, "_spread").drop("_spread")

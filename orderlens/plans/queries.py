@@ -50,6 +50,11 @@ def declined_legitimate_report(spark: SparkSession, base_dir: str, year: int = D
     return _report(spark, base_dir, year)
 
 
+def report_with_normalized_keys(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The report with ids matched regardless of case and outer spaces, state and method cleaned."""
+    return report_ops.report_with_normalized_keys(read_orders(spark, base_dir), read_payments(spark, base_dir), year)
+
+
 def orders_of_year(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Orders created in the calendar year, as stored."""
     return report_ops.filter_order_year(read_orders(spark, base_dir), year)

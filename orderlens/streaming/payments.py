@@ -39,7 +39,7 @@ WITH a AS (SELECT id_pedido, data_processamento AS t, status FROM pagamentos
            WHERE id_pedido IS NOT NULL AND data_processamento IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
       FROM a WINDOW w AS (PARTITION BY id_pedido ORDER BY t)),
-n AS (SELECT *, sum(s) OVER (PARTITION BY id_pedido ORDER BY t ROWS UNBOUNDED PRECEDING) AS k FROM g)
+n AS (SELECT *, sum(s) OVER (PARTITION BY id_pedido ORDER BY t RANGE UNBOUNDED PRECEDING) AS k FROM g)
 SELECT id_pedido, min(t) AS session_start, max(t) + INTERVAL 30 MINUTE AS session_end, count(*) AS attempts,
        count(*) FILTER (WHERE status) AS approved,
        CASE WHEN count(*) FILTER (WHERE status) > 0 THEN 'approved' ELSE 'declined' END AS outcome
@@ -139,21 +139,24 @@ def orders_payments_within(orders: DataFrame, payments: DataFrame, days: int = 7
     )
 
 
-def retry_sessions(payments: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Each order's attempts grouped into retry sessions separated by ``gap`` of inactivity.
+def retry_sessions(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each order's attempts grouped into retry sessions separated by more than ``gap_minutes``.
 
-    ``session_end`` is the last attempt plus the gap (Spark's session window
-    end).
+    An attempt exactly ``gap_minutes`` after the previous one continues the
+    session. Spark's session window closes a session at ``last + gap``
+    (exclusive), so the window gap is one microsecond (the timestamp
+    precision) longer and the reported end is ``last attempt + gap``.
     """
     attempts = payments.where(F.col("id_pedido").isNotNull() & F.col("data_processamento").isNotNull())
-    sessions = attempts.groupBy("id_pedido", F.session_window("data_processamento", gap)).agg(
+    window_gap = f"{gap_minutes} minutes 1 microsecond"
+    sessions = attempts.groupBy("id_pedido", F.session_window("data_processamento", window_gap)).agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status")).alias("approved")
     )
     outcome = F.when(F.col("approved") > 0, F.lit("approved")).otherwise(F.lit("declined"))
     return sessions.select(
         "id_pedido",
         F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"),
+        (F.col("session_window.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
         "attempts",
         "approved",
         outcome.alias("outcome"),
