@@ -81,6 +81,15 @@ SELECT g.id_pedido, k.UF, k.data_pedido, g.valor_total, g.qualifying_payments, g
 FROM g JOIN k ON g.id_pedido = k.id_pedido AND k.k = 1
 """
 
+# Reference SQL (DuckDB): 2025 report rows, orders and totals per region and UTC creation month.
+DECLINED_LEGITIMATE_BY_REGION_SQL = f"""
+WITH r AS {_REPORT}
+SELECT coalesce(e.regiao, 'desconhecida') AS regiao, strftime(timezone('UTC', r.data_pedido), '%Y-%m') AS mes,
+       count(*) AS report_rows, count(DISTINCT r.id_pedido) AS distinct_orders, sum(r.valor_total) AS total
+FROM r LEFT JOIN estados e ON upper(trim(r.UF)) = e.uf
+GROUP BY 1, 2
+"""
+
 
 def report_summary_by_state_method(report: DataFrame) -> DataFrame:
     """Per (UF, method): rows, distinct orders, the row sum and the sum over distinct orders."""
@@ -202,3 +211,29 @@ def stratified_sample(
     # Map the 64-bit hash to [0, 1) using its top 53 bits.
     u = F.shiftrightunsigned(draw, 11).cast("double") / F.lit(float(1 << 53))
     return expanded.where(u < F.lit(fraction)).select(*cols)
+
+
+def declined_legitimate_by_region(report: DataFrame, states: DataFrame) -> DataFrame:
+    """Report rows, distinct orders and totals per region and UTC creation month.
+
+    States are matched after trimming and upper-casing; rows whose state is
+    not a known code fall in region ``desconhecida`` (unknown). ``states`` is
+    the fixed 27-row reference and is broadcast.
+    """
+    from orderlens.functions import cleaned_code, utc_month
+
+    ref = F.broadcast(states.select(F.col("uf").alias("_uf"), F.col("regiao").alias("_regiao")))
+    tagged = report.join(ref, cleaned_code("UF") == F.col("_uf"), "left").select(
+        F.coalesce(F.col("_regiao"), F.lit("desconhecida")).alias("regiao"),
+        utc_month("data_pedido").alias("mes"),
+        "id_pedido",
+        "valor_total",
+    )
+    per_order = tagged.groupBy("regiao", "mes", "id_pedido").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("valor_total").alias("v")
+    )
+    return per_order.groupBy("regiao", "mes").agg(
+        F.sum("n").cast("bigint").alias("report_rows"),
+        F.count("id_pedido").alias("distinct_orders"),
+        F.sum("v").alias("total"),
+    )

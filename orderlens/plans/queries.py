@@ -90,6 +90,11 @@ def declined_legitimate_pivot_by_state(spark: SparkSession, base_dir: str, year:
     return summaries.declined_legitimate_pivot_by_state(_unsorted_report(spark, base_dir, year))
 
 
+def declined_legitimate_by_region(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report rows, distinct orders and totals per region and creation month."""
+    return summaries.declined_legitimate_by_region(_unsorted_report(spark, base_dir, year), read_states(spark, base_dir))
+
+
 def declined_legitimate_orders(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The report reduced to one row per order."""
     return summaries.declined_legitimate_orders(_unsorted_report(spark, base_dir, year))
