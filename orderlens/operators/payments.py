@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import exact_seconds_between, seconds_between, utc_month
+from orderlens.session import checkpoint_root
 
 # Reference SQL (DuckDB): attempts and approval rate per UTC month and method.
 APPROVAL_RATE_BY_METHOD_MONTH_SQL = """
@@ -231,8 +232,14 @@ def nearest_rank_percentiles(
 
 
 def payment_latency_percentiles(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Exact nearest-rank median and 95th percentile of order-to-payment latency per method."""
-    lat = order_payment_latencies(orders, payments)
+    """Exact nearest-rank median and 95th percentile of order-to-payment latency per method.
+
+    The latency pairs feed several passes (sketch, counts, brackets), so they
+    are computed once and checkpointed to the session's checkpoint folder
+    instead of repeating the join for every pass.
+    """
+    checkpoint_root(orders.sparkSession)
+    lat = order_payment_latencies(orders, payments).checkpoint(eager=True)
     stats = lat.groupBy(F.col("forma_pagamento").alias("_m")).agg(
         F.min("latency").alias("min_latency"), F.max("latency").alias("max_latency")
     )

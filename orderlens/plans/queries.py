@@ -369,9 +369,14 @@ def orders_curated_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_by_month(curated: DataFrame, target: str) -> None:
-    """Writes (or refreshes) a month-partitioned table, replacing only the months present."""
+    """Writes (or refreshes) a month-partitioned table, replacing only the months present.
+
+    Rows are range-partitioned on (month, order id): each task holds a
+    contiguous slice of one or two months, so a month is written by several
+    tasks in parallel and no task writes files for every month.
+    """
     (
-        curated.repartition("mes")
+        curated.repartitionByRange("mes", "ID_PEDIDO")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("mes")

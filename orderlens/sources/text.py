@@ -85,15 +85,25 @@ def is_json_object(text: ColumnOrStr) -> Column:
     return t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull()
 
 
-def payment_fields(text: ColumnOrStr) -> list[Column]:
-    """The six payment columns parsed from one JSON line.
+def payment_record(text: ColumnOrStr) -> Column:
+    """The payment parsed from one JSON line as a struct of the six payment columns.
 
     Keys bind by exact name; a value of the wrong JSON type is null on its
-    own; a line that is not one complete JSON object yields all nulls.
+    own; a line that is not one complete JSON object yields null.
     """
     parsed = F.from_json(_c(text), PAYMENT_SCHEMA, {"timeZone": "UTC", "mode": "PERMISSIVE"})
-    record = F.when(is_json_object(text), parsed)
-    return [record.getField(c).alias(c) for c in PAYMENT_COLUMNS]
+    return F.when(is_json_object(text), parsed)
+
+
+def with_payment_fields(df: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the six payment columns parsed from ``text``.
+
+    The JSON is parsed once into a struct in its own projection and then
+    expanded; Spark does not merge the two projections because that would
+    repeat the parse for every field.
+    """
+    parsed = df.select(*keep, payment_record(text).alias("_payment"))
+    return parsed.select(*keep, *[F.col(f"_payment.{c}").alias(c) for c in PAYMENT_COLUMNS])
 
 
 def parse_order_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -110,7 +120,7 @@ def parse_order_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 def parse_payment_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Payment rows from delivered JSON lines; blank lines yield nothing."""
     data = lines.where(F.col("texto") != F.lit(""))
-    return data.select(*keep, *payment_fields("texto"))
+    return with_payment_fields(data, "texto", keep)
 
 
 def read_text_lines(spark: SparkSession, path: str, first_line_flag: bool = False) -> DataFrame:
@@ -155,7 +165,7 @@ def read_order_files(spark: SparkSession, path: str) -> DataFrame:
 def read_payment_files(spark: SparkSession, path: str) -> DataFrame:
     """Payments from raw JSON Lines files (plain or gzip) under ``path``."""
     lines = read_text_lines(spark, path)
-    return lines.where(F.col("texto") != F.lit("")).select(*payment_fields("texto"))
+    return with_payment_fields(lines.where(F.col("texto") != F.lit("")), "texto")
 
 
 def file_month(arquivo: ColumnOrStr) -> Column:
@@ -171,8 +181,9 @@ __all__ = [
     "order_fields",
     "parse_order_lines",
     "parse_payment_lines",
-    "payment_fields",
+    "payment_record",
     "read_order_files",
     "read_payment_files",
     "read_text_lines",
+    "with_payment_fields",
 ]
