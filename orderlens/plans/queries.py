@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import landing
+from orderlens.operators import expressions, landing
 from orderlens.operators import models as model_ops
 from orderlens.operators import orders as order_ops
 from orderlens.operators import payments as payment_ops
@@ -403,3 +403,23 @@ def fraud_threshold_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_segments_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers clustered into four behaviour segments."""
     return model_ops.customer_segments(read_orders(spark, base_dir), read_payments(spark, base_dir), k=4)
+
+
+def fraud_struct_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payment's fraud verdict and score, read from the nested record."""
+    return expressions.fraud_struct_fields(read_payments(spark, base_dir))
+
+
+def payment_flag_logic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payment's three-valued declined-legitimate flag."""
+    return expressions.payment_flag_logic(read_payments(spark, base_dir))
+
+
+def order_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order's UTC creation year."""
+    return expressions.order_year(read_orders(spark, base_dir))
+
+
+def order_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order row's total, price times quantity."""
+    return expressions.order_total(read_orders(spark, base_dir))

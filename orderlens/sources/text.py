@@ -60,14 +60,19 @@ def _c(c: ColumnOrStr) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def order_field_count(text: ColumnOrStr) -> Column:
-    """Number of ``;``-separated fields in a line."""
-    return F.size(F.split(_c(text), ORDER_SEPARATOR, -1))
+def order_field_count(text: ColumnOrStr, separator: str = ORDER_SEPARATOR) -> Column:
+    """Number of ``separator``-separated fields in a line."""
+    return F.size(F.split(_c(text), _pattern(separator), -1))
 
 
-def order_fields(text: ColumnOrStr) -> list[Column]:
+def _pattern(separator: str) -> str:
+    """The separator as a literal regular expression for ``split``."""
+    return "".join(f"\\{ch}" if not ch.isalnum() else ch for ch in separator)
+
+
+def order_fields(text: ColumnOrStr, separator: str = ORDER_SEPARATOR) -> list[Column]:
     """The seven order columns parsed from one line, in schema order."""
-    fields = F.split(_c(text), ORDER_SEPARATOR, -1)
+    fields = F.split(_c(text), _pattern(separator), -1)
     return [
         _field(fields, 0).alias("ID_PEDIDO"),
         _field(fields, 1).alias("PRODUTO"),
@@ -106,15 +111,20 @@ def with_payment_fields(df: DataFrame, text: str, keep: tuple[str, ...] = ()) ->
     return parsed.select(*keep, *[F.col(f"_payment.{c}").alias(c) for c in PAYMENT_COLUMNS])
 
 
-def parse_order_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_order_lines(
+    lines: DataFrame, keep: tuple[str, ...] = (), separator: str = ORDER_SEPARATOR, header: bool = True
+) -> DataFrame:
     """Order rows from delivered lines (``arquivo``, ``linha``, ``texto``).
 
-    The first line of every file is the header slot and is skipped unchecked;
-    blank lines yield nothing; every other line yields one row. ``keep``
-    names input columns to carry along (such as ``arquivo`` and ``linha``).
+    With ``header`` the first line of every file is the header slot and is
+    skipped unchecked; blank lines yield nothing; every other line yields one
+    row. ``keep`` names input columns to carry along (such as ``arquivo`` and
+    ``linha``).
     """
-    data = lines.where((F.col("linha") != 1) & (F.col("texto") != F.lit("")))
-    return data.select(*keep, *order_fields("texto"))
+    data = lines.where(F.col("texto") != F.lit(""))
+    if header:
+        data = data.where(F.col("linha") != 1)
+    return data.select(*keep, *order_fields("texto", separator))
 
 
 def parse_payment_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -155,11 +165,57 @@ def read_text_lines(spark: SparkSession, path: str, first_line_flag: bool = Fals
     return flagged.select("arquivo", "texto", (F.col("_row") == F.col("_first")).alias("primeira"))
 
 
-def read_order_files(spark: SparkSession, path: str) -> DataFrame:
-    """Orders from raw ``;``-separated files (plain or gzip) under ``path``."""
-    lines = read_text_lines(spark, path, first_line_flag=True)
-    data = lines.where(~F.coalesce(F.col("primeira"), F.lit(False)) & (F.col("texto") != F.lit("")))
-    return data.select(*order_fields("texto"))
+def read_order_files(
+    spark: SparkSession, path: str, separator: str = ORDER_SEPARATOR, header: bool = True
+) -> DataFrame:
+    """Orders from raw separated-text files (plain or gzip) under ``path``.
+
+    Fields bind by position to the seven order columns; with ``header`` each
+    file's first line is skipped unchecked.
+    """
+    lines = read_text_lines(spark, path, first_line_flag=header)
+    data = lines.where(F.col("texto") != F.lit(""))
+    if header:
+        data = data.where(~F.coalesce(F.col("primeira"), F.lit(False)))
+    return data.select(*order_fields("texto", separator))
+
+
+def list_files(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
+    """Files under ``path`` (recursively) with their size, without reading their content.
+
+    Uses Spark's ``binaryFile`` source; only ``path`` and ``length`` are
+    selected, so file bodies are never loaded. An empty result means the
+    input folder holds no matching file, which a job should treat as an error
+    rather than as zero rows.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.load(path).select(F.col("path").alias("arquivo"), F.col("length").alias("bytes"))
+
+
+def raw_file_inventory(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Per raw text file under ``path``: its size, line count and data rows (non-blank, header excluded).
+
+    Files holding only a header, or nothing at all, are listed with zero
+    rows, because the listing comes from the file system rather than from the
+    rows read.
+    """
+    files = list_files(spark, path)
+    lines = read_text_lines(spark, path, first_line_flag=header)
+    data = F.col("texto") != F.lit("")
+    if header:
+        data = data & ~F.coalesce(F.col("primeira"), F.lit(False))
+    counts = lines.groupBy(F.col("arquivo").alias("_file")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(data).alias("data_rows")
+    )
+    joined = files.join(counts, F.col("arquivo") == F.col("_file"), "left")
+    return joined.select(
+        "arquivo",
+        "bytes",
+        F.coalesce(F.col("lines"), F.lit(0)).alias("lines"),
+        F.coalesce(F.col("data_rows"), F.lit(0)).alias("data_rows"),
+    )
 
 
 def read_payment_files(spark: SparkSession, path: str) -> DataFrame:
@@ -177,6 +233,8 @@ __all__ = [
     "ORDER_COLUMNS",
     "file_month",
     "is_json_object",
+    "list_files",
+    "raw_file_inventory",
     "order_field_count",
     "order_fields",
     "parse_order_lines",

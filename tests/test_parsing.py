@@ -86,3 +86,24 @@ def test_raw_files_round_trip(spark, tmp_path):
     orders = read_order_files(spark, str(tmp_path / "pedidos"))
     assert sorted(r.ID_PEDIDO for r in orders.collect()) == ["a", "c"]
     assert sorted(r.id_pedido for r in read_payment_files(spark, str(pay_dir)).collect()) == ["a", "b"]
+
+
+def test_separator_and_header_are_parameters(spark):
+    df = lines(spark, ["a|P|2.5|4|2025-07-01T00:00:00|SP|1", "b|Q|1|1|2025-07-01T00:00:00|RJ|2"])
+    rows = parse_order_lines(df, separator="|", header=False).collect()
+    assert [(r.ID_PEDIDO, r.VALOR_UNITARIO, r.QUANTIDADE) for r in rows] == [("a", 2.5, 4), ("b", 1.0, 1)]
+
+
+def test_raw_file_inventory_lists_header_only_files(spark, tmp_path):
+    import gzip
+
+    from orderlens.sources.text import raw_file_inventory
+
+    folder = tmp_path / "pedidos"
+    folder.mkdir()
+    with gzip.open(folder / "pedidos-2025-07.csv.gz", "wt") as f:
+        f.write("ID_PEDIDO;PRODUTO\n")
+    with gzip.open(folder / "pedidos-2025-08.csv.gz", "wt") as f:
+        f.write("ID_PEDIDO\na;P\n\nb;P\n")
+    inv = {r.arquivo.rsplit("/", 1)[-1]: (r.lines, r.data_rows) for r in raw_file_inventory(spark, str(folder)).collect()}
+    assert inv == {"pedidos-2025-07.csv.gz": (1, 0), "pedidos-2025-08.csv.gz": (4, 2)}
