@@ -64,3 +64,33 @@ def test_dedup_never_re_emits_after_restart(spark, small_dir, tmp_path):
     payments.write.mode("append").parquet(landing)
     run_to_files(payment_streams.deduplicated_payments(file_stream(spark, landing, PAYMENT_SCHEMA)), out, ckpt)
     assert spark.read.parquet(out).count() == payments.distinct().count()
+
+
+def test_report_from_two_streams_matches_whatever_arrives_first(spark, small_dir, tmp_path):
+    from orderlens.plans import queries as q
+    from orderlens.schemas import ORDER_SCHEMA
+
+    payments, orders = read_payments(spark, small_dir), read_orders(spark, small_dir)
+    pay_in, ord_in = str(tmp_path / "pay"), str(tmp_path / "ord")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run() -> None:
+        stream = payment_streams.report_from_streams(
+            file_stream(spark, ord_in, ORDER_SCHEMA), file_stream(spark, pay_in, PAYMENT_SCHEMA), 2025
+        )
+        run_to_files(stream, out, ckpt)
+
+    # Payments arrive first, orders only later; a restart comes between them.
+    payments.write.parquet(pay_in)
+    orders.limit(1).write.parquet(ord_in)
+    run()
+    orders.write.mode("append").parquet(ord_in)
+    run()
+    expected = q.declined_legitimate_report(spark, small_dir)
+    dup = orders.limit(1)
+    expected_rows = sorted(map(tuple, expected.collect()), key=repr)
+    extra = payment_streams.report_from_streams(dup, payments, 2025)
+    extra_rows = sorted(map(tuple, extra.collect()), key=repr)
+    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
+    # The first order row was delivered twice, so its pairs appear twice.
+    assert sorted(expected_rows + extra_rows, key=repr) == got
