@@ -318,13 +318,13 @@ def landing_incremental_restart(spark: SparkSession, base_dir: str, files_per_ru
                 spark, base_orders, order_lines, states, orders_table, files_per_run, stop_before_commit=stop
             )
         except RuntimeError:
-            done_orders = ["stopped"]
+            done_orders = -1
         try:
             done_payments = landing_job.load_payment_files(
                 spark, base_payments, payment_lines, payments_table, files_per_run, stop_after_data=stop
             )
         except landing_job.StopRequested:
-            done_payments = ["stopped"]
+            done_payments = -1
         if not done_orders and not done_payments:
             break
     statuses = [

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.operators import report
 from orderlens.schemas import ORDER_SCHEMA, PAYMENT_SCHEMA, REPORT_COLUMNS
