@@ -189,46 +189,65 @@ def nearest_rank_percentiles(
     For percentile ``p`` of a group of ``n`` values the answer is the
     ``k = ceil(p n)``-th smallest value. An approximate quantile sketch (rank
     error at most ``n / accuracy``) first brackets each answer between two
-    values; an exact count of the values below the lower bracket and a
-    running count taken only inside the narrow bracket then pick the exact
-    value. Only about ``6 n / accuracy`` values per group and percentile are
-    ever ordered together. ``percents`` maps output names to integer percents.
+    values. One aggregation then counts, per group and percentile, the values
+    below the bracket and each distinct value inside it; a running count over
+    that small result finds the exact ``k``-th value. Only about
+    ``6 n / accuracy`` values per group and percentile are ever ordered
+    together. ``percents`` maps output names to integer percents.
     """
-    base = values.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
+    names = list(percents)
     margin = 3.0 / accuracy
-    sketch_cols = []
-    for name, pct in percents.items():
-        lo = max(pct / 100.0 - margin, 0.0)
-        hi = min(pct / 100.0 + margin, 1.0)
-        sketch_cols += [
-            F.percentile_approx("_v", lo, accuracy).alias(f"{name}_lo"),
-            F.percentile_approx("_v", hi, accuracy).alias(f"{name}_hi"),
+    probes = []
+    for name in names:
+        pct = percents[name] / 100.0
+        probes += [max(pct - margin, 0.0), min(pct + margin, 1.0)]
+    base = values.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
+    totals = base.groupBy("_g").agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_q")
+    )
+    joined = base.join(totals.withColumnRenamed("_g", "_tg"), F.col("_g").eqNullSafe(F.col("_tg")))
+    brackets = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("p"),
+                F.lit(percents[name]).alias("pct"),
+                F.col("_q")[2 * i].alias("lo"),
+                F.col("_q")[2 * i + 1].alias("hi"),
+            )
+            for i, name in enumerate(names)
         ]
-    totals = base.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), *sketch_cols)
-    joined = base.join(totals.withColumnRenamed("_g", "_tg"), F.col("_g").eqNullSafe(F.col("_tg"))).drop("_tg")
-    below = joined.groupBy(F.col("_g").alias("_bg")).agg(
-        *[F.count_if(F.col("_v") < F.col(f"{name}_lo")).alias(f"{name}_below") for name in percents]
     )
-    result = totals.join(below, F.col("_g").eqNullSafe(F.col("_bg"))).drop("_bg")
-    cum = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for name, pct in percents.items():
-        lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
-        band = joined.where((F.col("_v") >= lo) & (F.col("_v") <= hi)).groupBy("_g", "_v").agg(
-            F.count(F.lit(1)).alias("_cnt")
-        )
-        target = result.select(
-            F.col("_g").alias("_kg"), (F.expr(f"(_n * {pct} + 99) div 100") - F.col(f"{name}_below")).alias("_k")
-        )
-        picked = (
-            band.withColumn("_cum", F.sum("_cnt").over(cum))
-            .join(target, F.col("_g").eqNullSafe(F.col("_kg")))
-            .where(F.col("_cum") >= F.col("_k"))
-            .groupBy(F.col("_g").alias("_pg"))
-            .agg(F.min("_v").alias(name))
-        )
-        result = result.join(picked, F.col("_g").eqNullSafe(F.col("_pg")), "left").drop("_pg")
-    keep = [F.col("_g").alias(group), F.col("_n").alias("n"), *[F.col(n) for n in percents]]
-    return result.select(*keep)
+    placed = joined.select("_g", "_n", "_v", F.explode(brackets).alias("_b")).select(
+        "_g",
+        "_n",
+        F.col("_b.p").alias("_p"),
+        F.col("_b.pct").alias("_pct"),
+        F.when(F.col("_v") < F.col("_b.lo"), 0).when(F.col("_v") <= F.col("_b.hi"), 1).otherwise(2).alias("_zone"),
+        "_v",
+    )
+    counts = (
+        placed.where(F.col("_zone") < 2)
+        .withColumn("_bv", F.when(F.col("_zone") == 1, F.col("_v")))
+        .groupBy("_g", "_n", "_p", "_pct", "_zone", "_bv")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    running = Window.partitionBy("_g", "_p").orderBy("_zone", "_bv").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    k = F.expr("(_n * _pct + 99) div 100")
+    picked = (
+        counts.withColumn("_cum", F.sum("_c").over(running))
+        .where((F.col("_zone") == 1) & (F.col("_cum") >= k))
+        .groupBy("_g", "_n")
+        .pivot("_p", list(range(len(names))))
+        .agg(F.min("_bv"))
+    )
+    result = totals.select(F.col("_g").alias("_rg"), "_n").join(
+        picked.drop("_n"), F.col("_rg").eqNullSafe(F.col("_g")), "left"
+    )
+    return result.select(
+        F.col("_rg").alias(group), F.col("_n").alias("n"), *[F.col(str(i)).alias(name) for i, name in enumerate(names)]
+    )
 
 
 def payment_latency_percentiles(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -116,3 +116,18 @@ def test_segments_cover_every_customer(spark, small_dir):
     customers = read_orders(spark, small_dir).where("ID_CLIENTE IS NOT NULL").select("ID_CLIENTE").distinct().count()
     assert seg.count() == customers
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_exact_percentiles_with_ties_and_a_null_group(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = [("a", float(rng.choice([1, 2, 2, 3, 50]))) for _ in range(3000)]
+    rows += [(None, float(rng.randint(-100, 100))) for _ in range(1001)]
+    rows += [("b", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.p50, r.p95) for r in payment_ops.nearest_rank_percentiles(df, "g", "v", {"p50": 50, "p95": 95}).collect()}
+    for g in ("a", None, "b"):
+        values = sorted(v for k, v in rows if k == g)
+        n = len(values)
+        assert got[g] == (n, values[math.ceil(0.5 * n) - 1], values[math.ceil(0.95 * n) - 1])
