@@ -259,19 +259,22 @@ def input_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orders_landing_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validates delivered order lines into a clean and a quarantine table; returns both."""
+    """Validates delivered order lines into a clean and a quarantine table; returns both.
+
+    The per-reason counts are what an operator reports after a load.
+    """
     work = new_work_dir(spark, "orders-landing")
     validated = landing.validate_order_lines(read_order_lines(spark, base_dir), read_states(spark, base_dir))
-    landing_job.write_validated(validated, f"{work}/clean", f"{work}/quarantine", ORDER_COLUMNS)
-    return landing_job.read_validated(spark, f"{work}/clean", f"{work}/quarantine", ORDER_COLUMNS)
+    landing_job.write_validated(validated, work, ORDER_COLUMNS)
+    return landing_job.read_validated(spark, work, ORDER_COLUMNS)
 
 
 def payments_landing_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validates delivered payment lines into a clean and a quarantine table; returns both."""
     work = new_work_dir(spark, "payments-landing")
     validated = landing.validate_payment_lines(read_payment_lines(spark, base_dir))
-    landing_job.write_validated(validated, f"{work}/clean", f"{work}/quarantine", PAYMENT_COLUMNS)
-    return landing_job.read_validated(spark, f"{work}/clean", f"{work}/quarantine", PAYMENT_COLUMNS)
+    landing_job.write_validated(validated, work, PAYMENT_COLUMNS)
+    return landing_job.read_validated(spark, work, PAYMENT_COLUMNS)
 
 
 def _load_orders(spark: SparkSession, base_dir: str, table: str) -> str:
