@@ -10,7 +10,8 @@ writers then give exactly-once results.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,7 +40,32 @@ def file_stream(
     return reader.parquet(source_dir)
 
 
-def run_to_files(stream: DataFrame, sink_path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Starts queries with ``partitions`` state partitions (default: the cluster's total cores).
+
+    A streaming query fixes its number of state partitions, taken from
+    ``spark.sql.shuffle.partitions``, when it first starts, and adaptive
+    execution does not resize it. Sizing it to the cores keeps every task busy
+    without hundreds of near-empty state stores; a restarted query keeps the
+    number recorded in its checkpoint whatever is set here.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def run_to_files(
+    stream: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    partition_by: list[str] | None = None,
+    partitions: int | None = None,
+) -> None:
     """Appends a stream to a Parquet folder (exactly once through the sink's log) until caught up."""
     writer = (
         stream.writeStream.format("parquet")
@@ -50,11 +76,12 @@ def run_to_files(stream: DataFrame, sink_path: str, checkpoint: str, partition_b
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        query = writer.start()
     query.awaitTermination()
 
 
-def run_complete_table(stream: DataFrame, target: str, checkpoint: str) -> None:
+def run_complete_table(stream: DataFrame, target: str, checkpoint: str, partitions: int | None = None) -> None:
     """Keeps ``target`` equal to a streaming aggregate's complete result after every trigger.
 
     Each micro-batch receives the whole result table and publishes it with a
@@ -65,7 +92,7 @@ def run_complete_table(stream: DataFrame, target: str, checkpoint: str) -> None:
     def publish(batch: DataFrame, _batch_id: int) -> None:
         publish_parquet(batch, target)
 
-    run_batches(stream, publish, checkpoint, output_mode="complete")
+    run_batches(stream, publish, checkpoint, output_mode="complete", partitions=partitions)
 
 
 def run_batches(
@@ -73,13 +100,15 @@ def run_batches(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
+    partitions: int | None = None,
 ) -> None:
     """Runs ``handle(batch, batch_id)`` for every micro-batch until caught up."""
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with state_partitions(stream.sparkSession, partitions):
+        query = writer.start()
     query.awaitTermination()
