@@ -109,7 +109,7 @@ def fraud_pipeline(seed: int = 11) -> Pipeline:
             VectorAssembler(
                 inputCols=[*NUMERIC_FEATURES, "method_vec", "uf_vec"], outputCol="features", handleInvalid="keep"
             ),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=12, maxDepth=4, seed=seed),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=6, maxDepth=4, stepSize=0.3, seed=seed),
         ]
     )
 
