@@ -1,7 +1,7 @@
 """Fixed, explicit schemas of the order and payment data.
 
-Field names stay in Portuguese because they are the file contract of the
-delivered data: ``pedidos`` are orders, ``pagamentos`` payment attempts and
+Field names stay in Portuguese because they are the field names of the
+delivered files: ``pedidos`` are orders, ``pagamentos`` payment attempts and
 ``estados`` the Brazilian state reference.
 """
 
@@ -72,7 +72,7 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-# The published report: names, case and order are part of its contract.
+# The published report: its readers rely on these names, this case and this order.
 REPORT_COLUMNS = ["id_pedido", "UF", "forma_pagamento", "valor_total", "data_pedido"]
 
 REPORT_SCHEMA = T.StructType(

@@ -19,12 +19,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order table (``pedidos``), columns in contract order."""
+    """The order table (``pedidos``), columns in schema order."""
     return read_table(spark, base_dir, "pedidos").select(*ORDER_COLUMNS)
 
 
 def read_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The payment-attempt table (``pagamentos``), columns in contract order."""
+    """The payment-attempt table (``pagamentos``), columns in schema order."""
     return read_table(spark, base_dir, "pagamentos").select(*PAYMENT_COLUMNS)
 
 
