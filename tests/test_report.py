@@ -157,3 +157,45 @@ def test_preview_is_a_top_k(spark, small_dir):
     plan = formatted_plan(df)
     assert "TakeOrderedAndProject" in plan
     assert df.count() == 20
+
+
+def test_a_stuck_checkout_does_not_fill_one_sort_partition(spark):
+    # Made-up data: one order with 4,000 identical-looking declined attempts, plus 1,000 ordinary orders.
+    from pyspark.sql import functions as F
+
+    hot = spark.range(4000).select(
+        F.lit("stuck").alias("id_pedido"),
+        F.lit("PIX").alias("forma_pagamento"),
+        F.lit(10.0).alias("valor_pagamento"),
+        F.lit(False).alias("status"),
+        (F.lit(ts(2025, 6, 14)) + F.make_interval(secs=F.col("id"))).alias("data_processamento"),
+        F.struct(F.lit(False).alias("fraude"), F.lit(0.1).cast("float").alias("score")).alias("avaliacao_fraude"),
+    )
+    normal = spark.range(1000).select(
+        F.concat(F.lit("o"), F.col("id").cast("string")).alias("id_pedido"),
+        F.lit("BOLETO").alias("forma_pagamento"),
+        F.lit(5.0).alias("valor_pagamento"),
+        F.lit(False).alias("status"),
+        F.lit(ts(2025, 7, 1)).alias("data_processamento"),
+        F.struct(F.lit(False).alias("fraude"), F.lit(0.2).cast("float").alias("score")).alias("avaliacao_fraude"),
+    )
+    payments = spark.createDataFrame(hot.unionByName(normal).rdd, PAYMENT_SCHEMA)
+    orders = spark.range(1000).select(
+        F.concat(F.lit("o"), F.col("id").cast("string")).alias("ID_PEDIDO"),
+        F.lit("P").alias("PRODUTO"),
+        F.lit(1.0).alias("VALOR_UNITARIO"),
+        F.lit(1).cast("bigint").alias("QUANTIDADE"),
+        (F.lit(ts(2025, 3, 1)) + F.make_interval(secs=F.col("id"))).alias("DATA_CRIACAO"),
+        F.lit("SP").alias("UF"),
+        F.col("id").alias("ID_CLIENTE"),
+    ).unionByName(
+        spark.createDataFrame([("stuck", "P", 1.0, 1, ts(2025, 6, 14), "SP", 9)], ORDER_SCHEMA)
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = report.declined_legitimate_report(orders, payments, 2025)
+        sizes = [r.n for r in out.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 5000
+    assert max(sizes) < 0.5 * 5000

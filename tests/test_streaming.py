@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from orderlens.schemas import PAYMENT_SCHEMA
+from orderlens.schemas import PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from orderlens.sources.tables import read_orders, read_payments
 from orderlens.streaming import payments as payment_streams
 from orderlens.streaming.core import file_stream, run_complete_table, run_to_files
@@ -94,3 +94,45 @@ def test_report_from_two_streams_matches_whatever_arrives_first(spark, small_dir
     got = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
     # The first order row was delivered twice, so its pairs appear twice.
     assert sorted(expected_rows + extra_rows, key=repr) == got
+
+
+def test_landing_streams_are_order_independent_and_exactly_once(spark, small_dir, tmp_path):
+    from orderlens.operators.landing import upsert_orders, validate_order_lines, validate_payment_lines
+    from orderlens.schemas import LINE_SCHEMA
+    from orderlens.sources.tables import read_order_lines, read_payment_lines, read_states
+    from orderlens.streaming import landing as landing_streams
+
+    orders, states = read_orders(spark, small_dir), read_states(spark, small_dir)
+    order_lines, payment_lines = read_order_lines(spark, small_dir), read_payment_lines(spark, small_dir)
+
+    def deliver(lines, newest_first: bool) -> list:
+        files = sorted((r.arquivo for r in lines.select("arquivo").distinct().collect()), reverse=newest_first)
+        return [lines.where(F.col("arquivo") == f) for f in files]
+
+    # Order files arrive newest first, in two deliveries with a restart between them.
+    o_in, o_table, o_q, o_ckpt = (str(tmp_path / n) for n in ("o_in", "o_table", "o_q", "o_ckpt"))
+    deliveries = deliver(order_lines, newest_first=True)
+    half = len(deliveries) // 2
+    for group in (deliveries[:half], deliveries[half:]):
+        for df in group:
+            df.coalesce(1).write.mode("append").parquet(o_in)
+        stream = file_stream(spark, o_in, LINE_SCHEMA, max_files_per_trigger=1)
+        landing_streams.upsert_order_lines(stream, orders, states, o_table, o_q, o_ckpt)
+    valid = validate_order_lines(order_lines, states).where("reason IS NULL")
+    expected = upsert_orders(orders, valid)
+    got = landing_streams.upserted_orders(spark, o_table)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+    # Payment files: two deliveries, a restart, and the last batch replayed from the checkpoint.
+    p_in, p_table, p_q, p_ckpt = (str(tmp_path / n) for n in ("p_in", "p_table", "p_q", "p_ckpt"))
+    deliveries = deliver(payment_lines, newest_first=False)
+    half = len(deliveries) // 2
+    for group in (deliveries[:half], deliveries[half:]):
+        for df in group:
+            df.coalesce(1).write.mode("append").parquet(p_in)
+        stream = file_stream(spark, p_in, LINE_SCHEMA, max_files_per_trigger=2)
+        landing_streams.ingest_payment_lines(stream, p_table, p_q, p_ckpt)
+    expected = validate_payment_lines(payment_lines).where("reason IS NULL").select(*PAYMENT_COLUMNS)
+    got = landing_streams.ingested_payments(spark, p_table)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
