@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import cleaned_code, in_calendar_year, order_total, product_key, seconds_between
-from orderlens.functions import utc_date, utc_month
+from orderlens.functions import (
+    cleaned_code,
+    cleaned_product,
+    in_calendar_year,
+    order_total,
+    product_key,
+    seconds_between,
+    utc_date,
+    utc_month,
+)
+from orderlens.operators.ranking import sequence_within
 
 # Reference SQL (DuckDB): top three products by revenue per state.
 TOP_PRODUCTS_PER_STATE_SQL = """
@@ -116,8 +125,6 @@ def customer_order_history(orders: DataFrame) -> DataFrame:
         .groupBy("ID_CLIENTE", "ID_PEDIDO")
         .agg(F.min("DATA_CRIACAO").alias("first_created"))
     )
-    from orderlens.operators.ranking import sequence_within
-
     return sequence_within(firsts, "ID_CLIENTE", ["first_created", "ID_PEDIDO"], "first_created").select(
         "ID_CLIENTE",
         "ID_PEDIDO",
@@ -216,8 +223,6 @@ def curated_orders(orders: DataFrame, states: DataFrame) -> DataFrame:
     ``mes`` is the UTC creation month. Rows equal after cleaning collapse;
     different versions of an id stay. ``states`` (27 rows) is broadcast.
     """
-    from orderlens.functions import cleaned_product
-
     codes = F.broadcast(states.select(F.col("uf").alias("_code")).distinct())
     base = orders.where(F.col("ID_PEDIDO").isNotNull() & F.col("DATA_CRIACAO").isNotNull())
     with_code = base.join(codes, cleaned_code("UF") == F.col("_code"), "left")

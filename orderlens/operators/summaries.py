@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import utc_clock
+from orderlens.functions import cleaned_code, utc_clock, utc_month
 from orderlens.schemas import PAYMENT_METHODS
 
 _REPORT = """
@@ -220,8 +220,6 @@ def declined_legitimate_by_region(report: DataFrame, states: DataFrame) -> DataF
     not a known code fall in region ``desconhecida`` (unknown). ``states`` is
     the fixed 27-row reference and is broadcast.
     """
-    from orderlens.functions import cleaned_code, utc_month
-
     ref = F.broadcast(states.select(F.col("uf").alias("_uf"), F.col("regiao").alias("_regiao")))
     tagged = report.join(ref, cleaned_code("UF") == F.col("_uf"), "left").select(
         F.coalesce(F.col("_regiao"), F.lit("desconhecida")).alias("regiao"),

@@ -133,7 +133,9 @@ def parse_payment_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return with_payment_fields(data, "texto", keep)
 
 
-def read_text_lines(spark: SparkSession, path: str, first_line_flag: bool = False) -> DataFrame:
+def read_text_lines(
+    spark: SparkSession, path: str, first_line_flag: bool = False, file_glob: str | None = None
+) -> DataFrame:
     """Lines of every text file under ``path`` (gzip is decoded), with their file.
 
     Columns: ``arquivo`` (file path) and ``texto``; with ``first_line_flag``
@@ -142,11 +144,14 @@ def read_text_lines(spark: SparkSession, path: str, first_line_flag: bool = Fals
     line is the first row of the split starting at offset 0. That row is found
     with a per-file minimum over a per-row id, which is deterministic for a
     given set of files, so no file is ever gathered into one task.
+    ``file_glob`` keeps only matching file names (for example one month's
+    files), so the others are never opened.
     """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(path)
+        reader.text(path)
         .select(
             F.col("_metadata.file_path").alias("arquivo"),
             F.col("_metadata.file_block_start").alias("_block"),
@@ -166,14 +171,21 @@ def read_text_lines(spark: SparkSession, path: str, first_line_flag: bool = Fals
 
 
 def read_order_files(
-    spark: SparkSession, path: str, separator: str = ORDER_SEPARATOR, header: bool = True
+    spark: SparkSession,
+    path: str,
+    separator: str = ORDER_SEPARATOR,
+    header: bool = True,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Orders from raw separated-text files (plain or gzip) under ``path``.
 
     Fields bind by position to the seven order columns; with ``header`` each
-    file's first line is skipped unchecked.
+    file's first line is skipped unchecked. The month is only in the file
+    name, so ``file_glob`` (such as ``"pedidos-2025-*"``) is the way to read a
+    year's files without opening the others. Payment files must not be
+    pruned this way: a payment may be processed in any year.
     """
-    lines = read_text_lines(spark, path, first_line_flag=header)
+    lines = read_text_lines(spark, path, first_line_flag=header, file_glob=file_glob)
     data = lines.where(F.col("texto") != F.lit(""))
     if header:
         data = data.where(~F.coalesce(F.col("primeira"), F.lit(False)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.landing import (
+    PAYMENTS_LANDING_VALIDATE_SQL,
     VERSION_COLUMNS,
     merge_order_versions,
     validate_order_lines,
@@ -25,19 +26,13 @@ from orderlens.streaming.core import run_batches
 _QUARANTINE_COLUMNS = ["arquivo", "linha", "texto", "reason"]
 
 
-def _valid_payment_lines_sql() -> str:
-    from orderlens.operators.landing import PAYMENTS_LANDING_VALIDATE_SQL
-
-    return f"""
+# Reference SQL (DuckDB): the clean payment table once every delivered file was ingested.
+INGESTED_PAYMENTS_SQL = f"""
 SELECT id_pedido, forma_pagamento, valor_pagamento, status, data_processamento, avaliacao_fraude
 FROM ({PAYMENTS_LANDING_VALIDATE_SQL}) WHERE reason IS NULL
 """
 
 
-# Reference SQL (DuckDB): the clean payment table once every delivered file was ingested.
-INGESTED_PAYMENTS_SQL = _valid_payment_lines_sql()
-
-
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("_batch", F.lit(batch_id).cast("bigint"))

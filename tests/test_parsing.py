@@ -107,3 +107,15 @@ def test_raw_file_inventory_lists_header_only_files(spark, tmp_path):
         f.write("ID_PEDIDO\na;P\n\nb;P\n")
     inv = {r.arquivo.rsplit("/", 1)[-1]: (r.lines, r.data_rows) for r in raw_file_inventory(spark, str(folder)).collect()}
     assert inv == {"pedidos-2025-07.csv.gz": (1, 0), "pedidos-2025-08.csv.gz": (4, 2)}
+
+
+def test_order_files_can_be_pruned_by_name(spark, tmp_path):
+    import gzip
+
+    folder = tmp_path / "pedidos"
+    folder.mkdir()
+    for month in ("2024-12", "2025-01"):
+        with gzip.open(folder / f"pedidos-{month}.csv.gz", "wt") as f:
+            f.write(f"header\n{month};P;1.0;1;{month}-01T00:00:00;SP;1\n")
+    rows = read_order_files(spark, str(folder), file_glob="pedidos-2025-*").collect()
+    assert [r.ID_PEDIDO for r in rows] == ["2025-01"]
