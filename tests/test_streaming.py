@@ -136,3 +136,46 @@ def test_landing_streams_are_order_independent_and_exactly_once(spark, small_dir
     got = landing_streams.ingested_payments(spark, p_table)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_daily_counts_emit_closed_days_and_drop_late_rows(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    def payment(day: int, hour: int = 12):
+        when = datetime(2025, 7, day, hour, tzinfo=timezone.utc)
+        return ("11111111-2222-3333-4444-555555555555", "PIX", 1.0, True, when, (False, 0.1))
+
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def deliver(rows) -> None:
+        spark.createDataFrame(rows, PAYMENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stream = payment_streams.daily_counts_with_watermark(file_stream(spark, landing, PAYMENT_SCHEMA), "1 day")
+        run_to_files(stream, out, ckpt)
+
+    # Made-up payments: days 1-3, then day 10 moves the watermark, then a late row for day 2.
+    deliver([payment(1), payment(1, 20), payment(2), payment(3)])
+    deliver([payment(10)])
+    deliver([payment(2, 5), payment(11)])
+    got = {(r.window_start.day, r.payments) for r in spark.read.parquet(out).collect()}
+    # Days 1-3 close once day 10 arrives (watermark = day 9); the late day-2 row is dropped;
+    # days 10 and 11 are still open.
+    assert got == {(1, 2), (2, 1), (3, 1)}
+
+
+def test_streaming_scores_equal_batch_scores(spark, small_dir, tmp_path):
+    from orderlens.operators import models
+
+    payments, orders = read_payments(spark, small_dir), read_orders(spark, small_dir)
+    model = models.train_fraud_model(payments, orders)
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in range(2):
+        _stage(payments, landing, 2, part)
+    stream = models.flag_payments(model, file_stream(spark, landing, PAYMENT_SCHEMA, max_files_per_trigger=1), orders)
+    run_to_files(stream, out, ckpt)
+    streamed = spark.read.parquet(out)
+    batch = models.flag_payments(model, payments, orders)
+    cols = ["id_pedido", "forma_pagamento", "valor_pagamento", "data_processamento", "probability", "flagged"]
+    assert streamed.count() == payments.count()
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert streamed.where("probability < 0 OR probability > 1").count() == 0
+    assert streamed.where("flagged <> (probability > 0.5)").count() == 0
