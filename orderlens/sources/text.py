@@ -90,25 +90,45 @@ def is_json_object(text: ColumnOrStr) -> Column:
     return t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull()
 
 
-def payment_record(text: ColumnOrStr) -> Column:
-    """The payment parsed from one JSON line as a struct of the six payment columns.
+def _json_type(variant: Column, path: str) -> Column:
+    """The JSON type of the value at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>``, ...)."""
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
 
-    Keys bind by exact name; a value of the wrong JSON type is null on its
-    own; a line that is not one complete JSON object yields null.
-    """
-    parsed = F.from_json(_c(text), PAYMENT_SCHEMA, {"timeZone": "UTC", "mode": "PERMISSIVE"})
-    return F.when(is_json_object(text), parsed)
+
+# Payment fields that Spark's JSON reader would fill from a value of another JSON type
+# (a number read as text or as epoch seconds); they are kept only when the value is a string.
+_STRING_VALUED = ("id_pedido", "forma_pagamento", "data_processamento")
 
 
 def with_payment_fields(df: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus the six payment columns parsed from ``text``.
 
-    The JSON is parsed once into a struct in its own projection and then
-    expanded; Spark does not merge the two projections because that would
+    Keys bind by exact name; a value of the wrong JSON type is null on its
+    own (Spark's reader would turn a number into text, or into a time, for
+    the id, method and time fields, so those must be JSON strings); a line
+    that is not one complete JSON object yields nulls. Each line is parsed
+    into a struct and a variant once, in their own projection, and then
+    expanded; Spark keeps the projections apart because merging them would
     repeat the parse for every field.
     """
-    parsed = df.select(*keep, payment_record(text).alias("_payment"))
-    return parsed.select(*keep, *[F.col(f"_payment.{c}").alias(c) for c in PAYMENT_COLUMNS])
+    t = F.col(text)
+    trimmed = F.trim(t)
+    parsed = df.select(
+        *keep,
+        F.from_json(t, PAYMENT_SCHEMA, {"timeZone": "UTC", "mode": "PERMISSIVE"}).alias("_payment"),
+        F.try_parse_json(t).alias("_variant"),
+        (trimmed.startswith("{") & trimmed.endswith("}")).alias("_braced"),
+    )
+    variant = F.col("_variant")
+    # Valid JSON that starts with "{" and ends with "}" is one object.
+    complete = F.col("_braced") & variant.isNotNull()
+    fields = []
+    for c in PAYMENT_COLUMNS:
+        value = F.col(f"_payment.{c}")
+        if c in _STRING_VALUED:
+            value = F.when(_json_type(variant, f"$.{c}") == F.lit("STRING"), value)
+        fields.append(F.when(complete, value).alias(c))
+    return parsed.select(*keep, *fields)
 
 
 def parse_order_lines(
@@ -251,7 +271,7 @@ __all__ = [
     "order_fields",
     "parse_order_lines",
     "parse_payment_lines",
-    "payment_record",
+
     "read_order_files",
     "read_payment_files",
     "read_text_lines",

@@ -119,3 +119,21 @@ def test_order_files_can_be_pruned_by_name(spark, tmp_path):
             f.write(f"header\n{month};P;1.0;1;{month}-01T00:00:00;SP;1\n")
     rows = read_order_files(spark, str(folder), file_glob="pedidos-2025-*").collect()
     assert [r.ID_PEDIDO for r in rows] == ["2025-01"]
+
+
+def test_payment_values_of_the_wrong_json_type_are_null(spark):
+    # Made-up lines: a numeric id, method and time, an object as id, trailing junk.
+    df = lines(
+        spark,
+        [
+            '{"id_pedido":123,"forma_pagamento":5,"data_processamento":1700000000,"status":false}',
+            '{"id_pedido":{"x":1},"status":true}',
+            '{"id_pedido":"a","status":true} junk',
+        ],
+        name="lote=z/pagamentos-2025-07.json.gz",
+    )
+    rows = parse_payment_lines(df).collect()
+    assert rows[0].id_pedido is None and rows[0].forma_pagamento is None and rows[0].data_processamento is None
+    assert rows[0].status is False
+    assert rows[1].id_pedido is None and rows[1].status is True
+    assert rows[2] == tuple([None] * 6)
