@@ -11,16 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.landing import (
-    PAYMENTS_LANDING_VALIDATE_SQL,
-    VERSION_COLUMNS,
-    merge_order_versions,
-    validate_order_lines,
-    validate_payment_lines,
-    versioned_changes,
-)
-from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
-from orderlens.sinks.publish import path_exists, publish_table_set
+from orderlens.operators.landing import PAYMENTS_LANDING_VALIDATE_SQL, validate_order_lines, validate_payment_lines
+from orderlens.plans.landing_job import add_order_run, order_table, start_order_table
+from orderlens.schemas import PAYMENT_COLUMNS
 from orderlens.streaming.core import run_batches
 
 _QUARANTINE_COLUMNS = ["arquivo", "linha", "texto", "reason"]
@@ -79,30 +72,25 @@ def upsert_order_lines(
     quarantine_path: str,
     checkpoint: str,
 ) -> None:
-    """Merges arriving order lines into the order table, one merge per micro-batch.
-
-    The table starts as ``base_orders``. Versions carry their rank (file
-    month, file, line), so a version replaces the current one only when it
-    ranks later, and arrival order does not matter. Merging is idempotent, so
-    a replayed batch changes nothing; invalid lines go to quarantine.
+    """Merges arriving order lines into the order table, one run per micro-batch.
+
+    The table starts as ``base_orders`` and is read as its snapshot merged
+    with the latest version of every changed id (see
+    ``orderlens.plans.landing_job``). Each micro-batch publishes only its own
+    changes, under a folder named by the batch id, so a replayed batch
+    republishes the same folder; versions carry their rank (file month, file,
+    line), so arrival order does not matter. Invalid lines go to quarantine.
     """
     spark = lines.sparkSession
+    start_order_table(spark, base_orders, table_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         validated = validate_order_lines(batch, states).persist()
         try:
-            if path_exists(spark, f"{table_path}/data"):
-                current = spark.read.parquet(f"{table_path}/data")
-            else:
-                current = base_orders.select(
-                    *ORDER_COLUMNS,
-                    F.lit(None).cast("string").alias("_mes"),
-                    F.lit(None).cast("string").alias("_arquivo"),
-                    F.lit(None).cast("bigint").alias("_linha"),
-                )
-            changes = versioned_changes(validated.where(F.col("reason").isNull()))
-            merged = merge_order_versions(current.select(*ORDER_COLUMNS, *VERSION_COLUMNS), changes)
-            publish_table_set(spark, {"data": (merged, None)}, table_path)
+            files = validated.select("arquivo").distinct()
+            add_order_run(
+                spark, table_path, validated.where(F.col("reason").isNull()), files, f"run-batch-{batch_id:012d}"
+            )
             _write_batch_partition(
                 validated.where(F.col("reason").isNotNull()).select(*_QUARANTINE_COLUMNS), quarantine_path, batch_id
             )
@@ -114,4 +102,4 @@ def upsert_order_lines(
 
 def upserted_orders(spark: SparkSession, table_path: str) -> DataFrame:
     """The order table written by ``upsert_order_lines`` (seven columns)."""
-    return spark.read.parquet(f"{table_path}/data").select(*ORDER_COLUMNS)
+    return order_table(spark, table_path)
