@@ -18,8 +18,9 @@ from orderlens.operators.report import (
 
 # Reference SQL (DuckDB): attempts per UTC processing hour and status.
 HOURLY_PAYMENT_COUNTS_SQL = """
-SELECT date_trunc('hour', data_processamento) AS window_start,
-       date_trunc('hour', data_processamento) + INTERVAL 1 HOUR AS window_end, status, count(*) AS attempts
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', data_processamento))) AS window_start,
+       timezone('UTC', date_trunc('hour', timezone('UTC', data_processamento)) + INTERVAL 1 HOUR) AS window_end,
+       status, count(*) AS attempts
 FROM pagamentos WHERE data_processamento IS NOT NULL GROUP BY 1, 2, 3
 """
 
@@ -30,7 +31,8 @@ DEDUPLICATED_PAYMENTS_SQL = "SELECT DISTINCT * FROM pagamentos"
 ORDERS_PAYMENTS_WITHIN_SQL = """
 SELECT o.ID_PEDIDO, o.UF, o.DATA_CRIACAO, p.forma_pagamento, p.status, p.data_processamento
 FROM pedidos o JOIN pagamentos p ON o.ID_PEDIDO = p.id_pedido
-WHERE p.data_processamento >= o.DATA_CRIACAO AND p.data_processamento <= o.DATA_CRIACAO + INTERVAL 7 DAY
+WHERE p.data_processamento >= o.DATA_CRIACAO
+  AND p.data_processamento <= timezone('UTC', timezone('UTC', o.DATA_CRIACAO) + INTERVAL 7 DAY)
 """
 
 # Reference SQL (DuckDB): retry sessions split by more than 30 idle minutes.
@@ -49,7 +51,7 @@ FROM n GROUP BY id_pedido, k
 # Reference SQL (DuckDB): fraud rate per method over 24-hour windows sliding every 6 hours.
 SLIDING_FRAUD_RATE_SQL = """
 WITH r AS (SELECT forma_pagamento, avaliacao_fraude.fraude AS f,
-                  time_bucket(INTERVAL 6 HOUR, data_processamento) AS b
+                  timezone('UTC', time_bucket(INTERVAL 6 HOUR, timezone('UTC', data_processamento))) AS b
            FROM pagamentos WHERE data_processamento IS NOT NULL AND avaliacao_fraude.fraude IS NOT NULL),
 w AS (SELECT forma_pagamento, f, b - INTERVAL 6 HOUR * k AS window_start FROM r, range(4) t(k))
 SELECT window_start, forma_pagamento, count(*) AS payments, count(*) FILTER (WHERE f) AS fraud,
