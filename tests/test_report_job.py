@@ -77,3 +77,22 @@ def test_report_job_on_edge_files(spark, tmp_path, zone):
     assert result.report.columns == ["id_pedido", "UF", "forma_pagamento", "valor_total", "data_pedido"]
     assert (audit.row_count, audit.wrong_year_rows, audit.sort_inversions, audit.distinct_orders) == (6, 0, 0, 5)
     assert audit.column_names == "id_pedido,UF,forma_pagamento,valor_total,data_pedido"
+
+
+def test_command_line_job_prints_the_audit(spark, tmp_path, capsys):
+    import json
+
+    from orderlens.__main__ import main
+
+    orders_dir, payments_dir = tmp_path / "pedidos", tmp_path / "pagamentos"
+    orders_dir.mkdir()
+    payments_dir.mkdir()
+    with gzip.open(orders_dir / "pedidos-2025-01.csv.gz", "wt") as f:
+        f.write(ORDER_FILE)
+    with gzip.open(payments_dir / "pagamentos-2025-01.json.gz", "wt") as f:
+        f.write(PAYMENT_FILE)
+    code = main(
+        ["report", "--orders", str(orders_dir), "--payments", str(payments_dir), "--output", str(tmp_path / "out")]
+    )
+    audit = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert code == 0 and audit["row_count"] == 6 and audit["sort_inversions"] == 0
