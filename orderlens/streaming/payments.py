@@ -99,9 +99,20 @@ def report_from_streams(orders: DataFrame, payments: DataFrame, year: int = 2025
     return project_report(joined)
 
 
-def hourly_payment_counts(payments: DataFrame) -> DataFrame:
-    """Attempts per UTC clock hour of processing time and status (null status is a group)."""
-    windowed = payments.where(F.col("data_processamento").isNotNull()).groupBy(
+def _timed(payments: DataFrame, watermark: str | None) -> DataFrame:
+    rows = payments.where(F.col("data_processamento").isNotNull())
+    return rows.withWatermark("data_processamento", watermark) if watermark else rows
+
+
+def hourly_payment_counts(payments: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Attempts per UTC clock hour of processing time and status (null status is a group).
+
+    Without ``watermark`` no row is ever late and the result is kept
+    complete (every window stays in state). With one, windows are final once
+    the watermark passes their end, so the query can run in append mode with
+    bounded state; rows later than the watermark are dropped.
+    """
+    windowed = _timed(payments, watermark).groupBy(
         F.window("data_processamento", "1 hour"), "status"
     )
     counts = windowed.agg(F.count(F.lit(1)).alias("attempts"))
@@ -141,15 +152,17 @@ def orders_payments_within(orders: DataFrame, payments: DataFrame, days: int = 7
     )
 
 
-def retry_sessions(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def retry_sessions(payments: DataFrame, gap_minutes: int = 30, watermark: str | None = None) -> DataFrame:
     """Each order's attempts grouped into retry sessions separated by more than ``gap_minutes``.
 
     An attempt exactly ``gap_minutes`` after the previous one continues the
     session. Spark's session window closes a session at ``last + gap``
     (exclusive), so the window gap is one microsecond (the timestamp
-    precision) longer and the reported end is ``last attempt + gap``.
+    precision) longer and the reported end is ``last attempt + gap``. With a
+    ``watermark``, sessions are emitted once closed (append mode) and their
+    state is released.
     """
-    attempts = payments.where(F.col("id_pedido").isNotNull() & F.col("data_processamento").isNotNull())
+    attempts = _timed(payments, watermark).where(F.col("id_pedido").isNotNull())
     window_gap = f"{gap_minutes} minutes 1 microsecond"
     sessions = attempts.groupBy("id_pedido", F.session_window("data_processamento", window_gap)).agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status")).alias("approved")
@@ -165,11 +178,14 @@ def retry_sessions(payments: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def sliding_fraud_rate(payments: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
-    """Fraud rate per method over sliding windows of processing time (aligned to UTC)."""
-    rows = payments.where(
-        F.col("data_processamento").isNotNull() & F.col("avaliacao_fraude.fraude").isNotNull()
-    ).select("data_processamento", "forma_pagamento", F.col("avaliacao_fraude.fraude").alias("_fraud"))
+def sliding_fraud_rate(
+    payments: DataFrame, length: str = "24 hours", slide: str = "6 hours", watermark: str | None = None
+) -> DataFrame:
+    """Fraud rate per method over sliding windows of processing time (aligned to UTC).
+
+    ``watermark`` works as in ``hourly_payment_counts``.
+    """
+    rows = _timed(payments, watermark).where(F.col("avaliacao_fraude.fraude").isNotNull()).select("data_processamento", "forma_pagamento", F.col("avaliacao_fraude.fraude").alias("_fraud"))
     counts = rows.groupBy(F.window("data_processamento", length, slide), "forma_pagamento").agg(
         F.count(F.lit(1)).alias("payments"), F.count_if("_fraud").alias("fraud")
     )
@@ -196,7 +212,7 @@ def daily_counts_with_watermark(payments: DataFrame, delay: str = "1 day") -> Da
     its state is then released, so state stays bounded however long the
     stream runs.
     """
-    timed = payments.where(F.col("data_processamento").isNotNull()).withWatermark("data_processamento", delay)
+    timed = _timed(payments, delay)
     counts = timed.groupBy(F.window("data_processamento", "1 day")).agg(F.count(F.lit(1)).alias("payments"))
     return counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "payments"

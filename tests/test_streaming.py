@@ -179,3 +179,16 @@ def test_streaming_scores_equal_batch_scores(spark, small_dir, tmp_path):
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert streamed.where("probability < 0 OR probability > 1").count() == 0
     assert streamed.where("flagged <> (probability > 0.5)").count() == 0
+
+
+def test_sessions_in_append_mode_with_a_watermark_are_final(spark, small_dir, tmp_path):
+    payments = read_payments(spark, small_dir)
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    payments.write.parquet(landing)
+    stream = payment_streams.retry_sessions(file_stream(spark, landing, PAYMENT_SCHEMA), 30, watermark="2 hours")
+    run_to_files(stream, out, ckpt)
+    emitted = spark.read.parquet(out)
+    batch = payment_streams.retry_sessions(payments, 30)
+    # Every emitted session is a final session of the whole table.
+    assert emitted.count() > 0
+    assert emitted.exceptAll(batch).count() == 0
