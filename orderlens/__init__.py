@@ -7,4 +7,4 @@ publishing of results (``sinks``), reusable column expressions
 Streaming variants (``streaming``). The caller owns the ``SparkSession``.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
