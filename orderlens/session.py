@@ -41,10 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when neither is set and the session runs in local mode does this
     create a private folder and register it, which is what tests rely on.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if root:
+        if not context_dir:
+            # The session names the folder but the context was never told; DataFrame.checkpoint needs it.
+            spark.sparkContext.setCheckpointDir(str(root))
         return str(root)
     master = spark.sparkContext.master
     if not master.startswith("local"):
