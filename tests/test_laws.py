@@ -68,3 +68,17 @@ def test_report_is_sorted_and_complete_on_odd_rows(spark, odd_dir):
     unsorted = q._unsorted_report(spark, odd_dir)
     assert len(sorted_rows) == unsorted.count()
     assert read_payments(spark, odd_dir).count() > 0
+
+
+def test_curated_write_replaces_only_the_months_present(spark, small_dir, tmp_path):
+    curated = order_ops.curated_orders(read_orders(spark, small_dir), read_states(spark, small_dir))
+    target = str(tmp_path / "curated")
+    q.write_by_month(curated, target)
+    months = [r.mes for r in curated.select("mes").distinct().orderBy("mes").collect()]
+    one = months[-1]
+    # A refreshed slice holding only the last month, with one column changed.
+    q.write_by_month(curated.where(F.col("mes") == one).withColumn("PRODUTO", F.lit("X")), target)
+    back = spark.read.schema(curated.schema).parquet(target)
+    assert back.where(F.col("mes") != one).exceptAll(curated.where(F.col("mes") != one)).count() == 0
+    assert curated.where(F.col("mes") != one).exceptAll(back.where(F.col("mes") != one)).count() == 0
+    assert {r.PRODUTO for r in back.where(F.col("mes") == one).collect()} == {"X"}
