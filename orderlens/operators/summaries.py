@@ -150,6 +150,7 @@ def top_customers(qualifying_pairs: DataFrame, n: int = 10) -> DataFrame:
     )
     order = [F.col("distinct_orders").desc(), F.col("pairs").desc(), F.col("ID_CLIENTE").asc()]
     top = per_customer.orderBy(*order).limit(n)
+    # The window sees only the ``n`` rows left by the top-k, so it needs no partition key.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "ID_CLIENTE", "distinct_orders", "pairs")
 
