@@ -170,10 +170,13 @@ def read_text_lines(
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    # _metadata.file_path is a URI (percent-encoded); decode it to the plain path that
+    # file listings show, keeping literal "+" signs, which form decoding would turn into spaces.
+    plain_path = F.try_url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     raw = (
         reader.text(path)
         .select(
-            F.col("_metadata.file_path").alias("arquivo"),
+            plain_path.alias("arquivo"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("value").alias("texto"),
         )
