@@ -106,5 +106,7 @@ def publish_table_set(
         if previous is not None:
             _, previous_path = _fs(spark, previous)
             fs.rename(previous_path, target_path)
+        # The staging folder was created by this call.
+        fs.delete(staging_path, True)
         raise RuntimeError(f"could not move the new table into {target}; the previous one was restored")
     return PublishResult(target=target, previous=previous)

@@ -51,3 +51,36 @@ def test_table_set_changes_parts_together(spark, tmp_path):
         )
     assert spark.read.parquet(f"{target}/data").count() == 2
     assert spark.read.parquet(f"{target}/files").count() == 1
+
+
+def test_failure_between_the_two_renames_restores_the_previous_table(spark, tmp_path, monkeypatch):
+    from orderlens.sinks import publish
+
+    target = str(tmp_path / "report")
+    publish_parquet(spark.range(5), target)
+    real_fs = publish._fs
+
+    class StagingRenameFails:
+        """Delegates to the real file system but refuses to move the staging folder into place."""
+
+        def __init__(self, fs):
+            self._fs = fs
+
+        def __getattr__(self, name):
+            return getattr(self._fs, name)
+
+        def rename(self, src, dst):
+            if ".staging-" in src.toString():
+                return False
+            return self._fs.rename(src, dst)
+
+    def failing_fs(session, path):
+        fs, hpath = real_fs(session, path)
+        return StagingRenameFails(fs), hpath
+
+    monkeypatch.setattr(publish, "_fs", failing_fs)
+    with pytest.raises(RuntimeError, match="previous one was restored"):
+        publish_parquet(spark.range(9), target)
+    monkeypatch.setattr(publish, "_fs", real_fs)
+    assert spark.read.parquet(target).count() == 5
+    assert not [p for p in tmp_path.iterdir() if ".staging-" in p.name]
