@@ -131,3 +131,18 @@ def test_exact_percentiles_with_ties_and_a_null_group(spark):
         values = sorted(v for k, v in rows if k == g)
         n = len(values)
         assert got[g] == (n, values[math.ceil(0.5 * n) - 1], values[math.ceil(0.95 * n) - 1])
+
+
+def test_stratified_sample_of_a_row_repeated_many_times(spark):
+    # One made-up report row repeated 10,000 times (a stuck checkout) and a few ordinary rows.
+    row = ("stuck", "SP", "PIX", 10.0, None)
+    rows = [row] * 10_000 + [(f"o{i}", "RJ", "PIX", 1.0, None) for i in range(50)]
+    df = spark.createDataFrame(rows, "id_pedido string, UF string, forma_pagamento string, valor_total double, data_pedido timestamp")
+    sample = summaries.stratified_sample(df, 0.1, seed=11, chunk=4096)
+    hot = sample.where("id_pedido = 'stuck'").count()
+    assert abs(hot - 1000) <= 4 * math.sqrt(900)
+    again = summaries.stratified_sample(df, 0.1, seed=11, chunk=4096).where("id_pedido = 'stuck'").count()
+    assert hot == again
+    # Chunk size does not matter for the count bound, only for how the copies are spread.
+    other = summaries.stratified_sample(df, 0.1, seed=11, chunk=1000).where("id_pedido = 'stuck'").count()
+    assert abs(other - 1000) <= 4 * math.sqrt(900)
