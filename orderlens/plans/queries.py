@@ -258,6 +258,13 @@ def input_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.input_file_inventory(read_order_lines(spark, base_dir), read_payment_lines(spark, base_dir))
 
 
+def landing_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file: inventory, valid and quarantined rows and the most common reason."""
+    return landing.landing_quarantine_summary(
+        read_order_lines(spark, base_dir), read_payment_lines(spark, base_dir), read_states(spark, base_dir)
+    )
+
+
 def orders_landing_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validates delivered order lines into a clean and a quarantine table; returns both.
 
