@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import exact_seconds_between, seconds_between, utc_month
+from orderlens.functions import cleaned_method, exact_seconds_between, normalized_key, seconds_between, utc_month
 from orderlens.session import checkpoint_root
 
 # Reference SQL (DuckDB): attempts and approval rate per UTC month and method.
@@ -71,6 +71,36 @@ SELECT forma_pagamento, count(*) AS pairs,
 FROM l GROUP BY forma_pagamento
 """
 
+# Reference SQL (DuckDB): the curated payment table.
+PAYMENTS_CURATED_BY_MONTH_SQL = """
+SELECT DISTINCT lower(trim(id_pedido)) AS id_pedido,
+       CASE WHEN upper(trim(strip_accents(forma_pagamento))) <> ''
+            THEN upper(trim(strip_accents(forma_pagamento))) END AS forma_pagamento,
+       valor_pagamento, status, data_processamento, avaliacao_fraude,
+       strftime(timezone('UTC', data_processamento), '%Y-%m') AS mes
+FROM pagamentos WHERE id_pedido IS NOT NULL AND data_processamento IS NOT NULL
+"""
+
+
+def curated_payments(payments: DataFrame) -> DataFrame:
+    """Payments with an id and a processing time, keys and methods cleaned, exact copies collapsed.
+
+    The id is trimmed and lower-cased (the spelling orders use), the method
+    trimmed, upper-cased and stripped of accents (empty becomes null);
+    ``mes`` is the UTC processing month. Rows equal after cleaning collapse.
+    """
+    base = payments.where(F.col("id_pedido").isNotNull() & F.col("data_processamento").isNotNull())
+    cleaned = base.select(
+        normalized_key("id_pedido").alias("id_pedido"),
+        cleaned_method("forma_pagamento").alias("forma_pagamento"),
+        "valor_pagamento",
+        "status",
+        "data_processamento",
+        "avaliacao_fraude",
+        utc_month("data_processamento").alias("mes"),
+    )
+    return cleaned.distinct()
+
 
 def approval_rate_by_method_month(payments: DataFrame) -> DataFrame:
     """Attempts, approvals, declines and unknowns per UTC processing month and method."""

@@ -378,15 +378,23 @@ def orders_curated_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(curated.schema).parquet(target).select(*ORDER_COLUMNS, "mes")
 
 
-def write_by_month(curated: DataFrame, target: str) -> None:
+def payments_curated_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the curated payment table partitioned by processing month and returns it."""
+    target = new_work_dir(spark, "payments-curated")
+    curated = payment_ops.curated_payments(read_payments(spark, base_dir))
+    write_by_month(curated, target, order_key="id_pedido")
+    return spark.read.schema(curated.schema).parquet(target).select(*PAYMENT_COLUMNS, "mes")
+
+
+def write_by_month(curated: DataFrame, target: str, order_key: str = "ID_PEDIDO") -> None:
     """Writes (or refreshes) a month-partitioned table, replacing only the months present.
 
-    Rows are range-partitioned on (month, order id): each task holds a
+    Rows are range-partitioned on (month, ``order_key``): each task holds a
     contiguous slice of one or two months, so a month is written by several
     tasks in parallel and no task writes files for every month.
     """
     (
-        curated.repartitionByRange("mes", "ID_PEDIDO")
+        curated.repartitionByRange("mes", order_key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("mes")
