@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: the report, summaries, analytics, data quality, landing, ranking and models."""

@@ -1,0 +1 @@
+"""Whole jobs and named queries composed from the operators."""

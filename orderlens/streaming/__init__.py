@@ -1,0 +1 @@
+"""Structured Streaming sources, runners and streaming versions of the jobs."""
