@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.chain_crf import ChainModel, Items, fit_chain_model
 from orderlens.llm.learning import held_out, labelled_sample
+from orderlens.llm.storage import saved
 from orderlens.llm.words import LETTERS, LOWER, find_words, joined_texts, text_blocks
 from orderlens.sources.tables import read_table
 
@@ -26,6 +27,8 @@ UNKNOWN = "und"
 FEATURE_BITS = 17
 #: Training documents per language, lines taken from them, and lines joined into one code-switched chain.
 DOCUMENTS_PER_LANGUAGE, TRAINING_LINES, LINES_PER_CHAIN = 400, 12_000, 4
+#: Share of words that must be in one language for a document to stay in a corpus.
+CLEAR_SHARE = 0.5
 BOUNDARY = np.uint32(32)
 
 
@@ -131,3 +134,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = identify_languages(docs, known_languages(docs))
     return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without texts that have no letters or no language for at least half of their words.
+
+    Rows without a doc_id stay. What goes is the short list, so texts are normally filtered where they lie.
+    """
+    found = identify_languages(docs, known_languages(docs))
+    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < CLEAR_SHARE)).select("doc_id").distinct()
+    return docs.join(saved(rejected, "unknown-language"), "doc_id", "left_anti").select(docs.columns)

@@ -38,14 +38,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.Da
 
 def fit_calibration(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Slope and offset that turn raw scores into log-odds of label 1, by weighted logistic regression."""
-    inputs = np.stack([scores, np.ones_like(scores)], axis=1)
+    scale = max(float(np.abs(scores).max(initial=0)), 1e-9)
+    inputs = np.stack([scores / scale, np.ones_like(scores)], axis=1)
+    ridge = 1e-6 * weights.mean() * np.eye(2)
+
+    def loss(found: np.ndarray) -> float:
+        odds = inputs @ found
+        return float(weights @ (np.logaddexp(0, odds) - labels * odds) + found @ ridge @ found / 2)
+
     found = np.zeros(2)
-    for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ found, -30, 30)))
-        gradient = inputs.T @ (weights * (labels - chance)) - 1e-2 * found
-        curvature = (inputs * (weights * chance * (1 - chance))[:, None]).T @ inputs + 1e-2 * np.eye(2)
-        found = found + np.clip(np.linalg.solve(curvature, gradient), -5, 5)
-    return float(found[0]), float(found[1])
+    for _ in range(30):
+        chance = probability(inputs @ found)
+        gradient = inputs.T @ (weights * (labels - chance)) - ridge @ found
+        step = np.linalg.solve((inputs * (weights * chance * (1 - chance))[:, None]).T @ inputs + ridge, gradient)
+        while loss(found + step) > loss(found) and np.abs(step).max() > 1e-6:
+            step /= 2
+        found = found + step
+    return float(found[0] / scale), float(found[1])
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
