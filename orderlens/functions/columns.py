@@ -17,10 +17,6 @@ ColumnOrName = Column | str
 # A UUID in its textual form: hex digits grouped 8-4-4-4-12, any letter case.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
-# Accented Latin letters and the base letters they map to, in matching order.
-ACCENTED_LETTERS = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëíìîïóòôõöúùûüçñ"
-BASE_LETTERS = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
-
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -99,13 +95,8 @@ def cleaned_code(value: ColumnOrName) -> Column:
 
 
 def without_accents(value: ColumnOrName) -> Column:
-    """Replaces accented Latin letters by their base letters.
-
-    Precomposed letters are translated; combining marks left by decomposed
-    text are removed.
-    """
-    v = F.translate(_col(value), ACCENTED_LETTERS, BASE_LETTERS)
-    return F.regexp_replace(v, r"\p{M}+", "")
+    """Replaces accented letters by their base letters: decomposes them and removes the marks."""
+    return F.regexp_replace(_unicode_form(value, "decompose"), r"\p{M}+", "")
 
 
 def cleaned_method(value: ColumnOrName) -> Column:
@@ -113,16 +104,22 @@ def cleaned_method(value: ColumnOrName) -> Column:
     return cleaned_code(without_accents(value))
 
 
-def nfc(value: ColumnOrName) -> Column:
-    """Unicode NFC composition of a string, evaluated in the JVM.
+def _unicode_form(value: ColumnOrName, method: str) -> Column:
+    """A string composed or decomposed by ICU, in the JVM.
 
     Spark has no built-in normaliser, so this calls ICU (bundled with Spark
-    for collations) through ``reflect``; nulls bypass the call.
+    for collations) through ``reflect``. ASCII text, which is the same in every
+    form, and nulls bypass the call.
     """
     c = _col(value)
-    safe = F.coalesce(c, F.lit(""))
-    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), safe, F.lit(False))
-    return F.when(c.isNotNull(), composed)
+    safe = F.coalesce(c, F.lit(""))  # Spark may evaluate the call ahead of the condition
+    changed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), safe, F.lit(False))
+    return F.when(c.rlike(r"[^\x00-\x7F]"), changed).otherwise(c)
+
+
+def nfc(value: ColumnOrName) -> Column:
+    """Unicode NFC composition of a string."""
+    return _unicode_form(value, "compose")
 
 
 def cleaned_product(value: ColumnOrName) -> Column:

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import cleaned_code, cleaned_method, exact_seconds_between, order_total, utc_clock
+from orderlens.operators.joins import join_unique_key
 from orderlens.operators.ranking import running_totals
-from orderlens.schemas import PAYMENT_COLUMNS
+from orderlens.schemas import PAYMENT_COLUMNS, PAYMENT_METHODS
 
 # Payments processed before this instant train the classifier; later ones test it.
 TRAINING_CUTOFF = datetime(2025, 10, 1, tzinfo=timezone.utc)
@@ -78,7 +79,8 @@ def order_features(orders: DataFrame) -> DataFrame:
 
 def payment_features(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payment rows with model features (everything but the fraud verdict itself)."""
-    enriched = payments.join(order_features(orders), F.col("id_pedido") == F.col("_oid"), "left")
+    enriched = join_unique_key(payments, "id_pedido", order_features(orders), "_oid", "left")
+    method, state = cleaned_method("forma_pagamento"), F.col("uf")
     score = F.col("avaliacao_fraude.score").cast("double")
     amount = F.col("valor_pagamento")
     return enriched.select(
@@ -95,8 +97,9 @@ def payment_features(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce(exact_seconds_between("created", "data_processamento") / F.lit(86400.0), F.lit(0.0)).alias(
             "latency_days"
         ),
-        F.coalesce(cleaned_method("forma_pagamento"), F.lit("?")).alias("method"),
-        F.coalesce(F.col("uf"), F.lit("?")).alias("uf"),
+        # Free text is reduced to codes here, so the indexer never has to hold more than a few hundred values.
+        F.when(method.isin(*PAYMENT_METHODS), method).otherwise(F.lit("?")).alias("method"),
+        F.when(state.rlike("^[A-Z]{2}$"), state).otherwise(F.lit("?")).alias("uf"),
     )
 
 
@@ -189,7 +192,7 @@ def fraud_threshold_search(payments: DataFrame) -> DataFrame:
     descending = per_score.withColumn("_desc", -F.col("threshold"))
     cum = running_totals(descending, ["_desc"], ["pos", "neg"])
     # One scalar: the number of fraud rows, which every threshold's misses are counted against.
-    positives = per_score.agg(F.coalesce(F.sum("pos"), F.lit(0))).first()[0]
+    positives = cum.agg(F.coalesce(F.max("_cum_pos"), F.lit(0))).first()[0]
     tp, fp = F.col("_cum_pos"), F.col("_cum_neg")
     fn = F.lit(positives) - tp
     scored = cum.select(
@@ -229,7 +232,7 @@ def customer_features(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def customer_segments(orders: DataFrame, payments: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
     """Customers clustered with k-means on standardised behaviour features."""
     features = customer_features(orders, payments).withColumn(
-        "log_revenue", F.log1p(F.greatest(F.col("revenue"), F.lit(0.0)))
+        "log_revenue", F.signum("revenue") * F.log1p(F.abs("revenue"))
     )
     cols = ["orders", "log_revenue", "declines", "mean_score"]
     assembled = VectorAssembler(inputCols=cols, outputCol="_raw").transform(features)

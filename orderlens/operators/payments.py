@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import cleaned_method, exact_seconds_between, normalized_key, seconds_between, utc_month
+from orderlens.operators.joins import join_unique_key
 from orderlens.session import checkpoint_root
+from orderlens.sinks.scratch import saved
 
 # Reference SQL (DuckDB): attempts and approval rate per UTC month and method.
 APPROVAL_RATE_BY_METHOD_MONTH_SQL = """
@@ -122,8 +124,8 @@ def retry_recovery(payments: DataFrame) -> DataFrame:
     """Per order id with a declined attempt: whether and when a later attempt was approved.
 
     Expressed as aggregations and one join rather than a window, so an order
-    id holding a large share of all attempts is pre-aggregated map-side and
-    the join's skewed key can be split by adaptive execution.
+    id holding a large share of all attempts is pre-aggregated map-side, and
+    its approvals are joined apart from the rest.
     """
     attempts = (
         payments.where(
@@ -141,7 +143,8 @@ def retry_recovery(payments: DataFrame) -> DataFrame:
         F.col("id_pedido").alias("_id"), F.col("data_processamento").alias("_t")
     )
     recovered = (
-        declined.join(approvals, (F.col("id_pedido") == F.col("_id")) & (F.col("_t") > F.col("first_declined")))
+        join_unique_key(approvals, "_id", declined, "id_pedido")
+        .where(F.col("_t") > F.col("first_declined"))
         .groupBy("id_pedido")
         .agg(F.min("_t").alias("recovered_at"))
     )
@@ -176,8 +179,8 @@ def fraud_score_calibration(payments: DataFrame) -> DataFrame:
 def payment_amount_anomalies(payments: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Payments more than ``threshold`` population standard deviations from their method's mean.
 
-    The per-method statistics are one small aggregate joined back with no
-    hint; adaptive execution broadcasts it once its real size is known.
+    The per-method statistics are written first, so the planner knows how small
+    they are before it decides to move any payment.
     """
     base = payments.where(F.col("valor_pagamento").isNotNull() & F.col("forma_pagamento").isNotNull()).select(
         "id_pedido", F.upper(F.trim("forma_pagamento")).alias("metodo"), "valor_pagamento"
@@ -185,7 +188,7 @@ def payment_amount_anomalies(payments: DataFrame, threshold: float = 4.0) -> Dat
     stats = base.groupBy("metodo").agg(
         F.avg("valor_pagamento").alias("_mean"), F.stddev_pop("valor_pagamento").alias("_sd")
     )
-    joined = base.join(stats, "metodo")
+    joined = base.join(saved(stats, "method-statistics"), "metodo")
     deviation = F.col("valor_pagamento") - F.col("_mean")
     return joined.where((F.col("_sd") > 0) & (F.abs(deviation) > F.lit(threshold) * F.col("_sd"))).select(
         "id_pedido", "metodo", "valor_pagamento", F.try_divide(deviation, F.col("_sd")).alias("z")
@@ -235,6 +238,8 @@ def nearest_rank_percentiles(
     totals = base.groupBy("_g").agg(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_q")
     )
+    # Written first, so that the planner sees how few groups there are before it moves any value.
+    totals = saved(totals, "percentile-brackets")
     joined = base.join(totals.withColumnRenamed("_g", "_tg"), F.col("_g").eqNullSafe(F.col("_tg")))
     brackets = F.array(
         *[

@@ -8,10 +8,13 @@ becomes a single row before the join's shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import cleaned_code, declined_legitimate, normalized_key, order_total, seconds_between
+from orderlens.operators.joins import join_unique_key
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 
 # Reference SQL (DuckDB): payments whose id matches no order exactly.
@@ -162,10 +165,8 @@ def orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_hit", F.lit(True))
     )
-    orphans = payments.where(F.col("id_pedido").isNotNull()).join(
-        exact, F.col("id_pedido") == F.col("_k"), "left_anti"
-    )
-    flagged = orphans.join(loose, normalized_key("id_pedido") == F.col("_nk"), "left")
+    orphans = join_unique_key(payments.where(F.col("id_pedido").isNotNull()), "id_pedido", exact, "_k", "left_anti")
+    flagged = join_unique_key(orphans.withColumn("_loose", normalized_key("id_pedido")), "_loose", loose, "_nk", "left")
     return flagged.select(*PAYMENT_COLUMNS, F.coalesce(F.col("_hit"), F.lit(False)).alias("normalized_match"))
 
 
@@ -247,25 +248,26 @@ def invalid_state_codes(orders: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def column_null_profile(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Row count, null count and distinct non-null values of each order and payment column."""
-
-    def profile(df: DataFrame, table: str, columns: dict[str, object]) -> DataFrame:
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, (_, col) in enumerate(columns.items()):
-            aggs += [F.count_if(col.isNull()).alias(f"_n{i}"), F.count_distinct(col).alias(f"_d{i}")]
-        row = df.agg(*aggs)
-        entries = [
-            F.struct(F.lit(name).alias("column_name"), F.col(f"_n{i}").alias("nulls"), F.col(f"_d{i}").alias("d"))
-            for i, name in enumerate(columns)
-        ]
-        exploded = row.select(F.col("_rows"), F.explode(F.array(*entries)).alias("_e"))
-        return exploded.select(
-            F.lit(table).alias("table_name"),
-            F.col("_e.column_name").alias("column_name"),
-            F.col("_rows").alias("row_count"),
-            F.col("_e.nulls").alias("nulls"),
-            F.col("_e.d").alias("distinct_values"),
-        )
+    """Row count, null count and distinct non-null values of each order and payment column.
+
+    Each column is grouped by its own values, so it is read alone and only its
+    distinct values are shuffled; all columns together cost about one pass.
+    """
+
+    def profile(df: DataFrame, table: str, columns: dict[str, Column]) -> DataFrame:
+        parts = []
+        for name, column in columns.items():
+            values = df.groupBy(column.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(
+                values.agg(
+                    F.lit(table).alias("table_name"),
+                    F.lit(name).alias("column_name"),
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                    F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                    F.count("v").alias("distinct_values"),
+                )
+            )
+        return reduce(DataFrame.unionByName, parts)
 
     order_cols = {c: F.col(c) for c in ORDER_COLUMNS}
     payment_cols = {c: F.col(c) for c in PAYMENT_COLUMNS}
@@ -315,7 +317,7 @@ def payments_before_order(orders: DataFrame, payments: DataFrame) -> DataFrame:
     pays = payments.where(F.col("data_processamento").isNotNull()).select(
         "id_pedido", "forma_pagamento", "status", "data_processamento"
     )
-    joined = pays.join(created, F.col("id_pedido") == F.col("_ok"))
+    joined = join_unique_key(pays, "id_pedido", created, "_ok")
     return joined.where(F.col("data_processamento") < F.col("data_pedido")).select(
         "id_pedido",
         "forma_pagamento",

@@ -18,6 +18,7 @@ from orderlens.operators import quality
 from orderlens.operators import report as report_ops
 from orderlens.operators import summaries
 from orderlens.plans import landing_job
+from orderlens.plans.monthly_report import build_monthly_report
 from orderlens.plans.report_job import audit_report, publish_report
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 from orderlens.session import new_work_dir
@@ -299,6 +300,7 @@ def _load_payments(spark: SparkSession, base_dir: str, table: str) -> str:
 def orders_upsert_from_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order table after merging every valid landing order by id (latest version wins)."""
     table = _load_orders(spark, base_dir, new_work_dir(spark, "orders-table"))
+    landing_job.compact_order_table(spark, table)
     return landing_job.order_table(spark, table)
 
 
@@ -308,17 +310,21 @@ def payments_append_from_landing(spark: SparkSession, base_dir: str) -> DataFram
     return landing_job.payment_table(spark, table)
 
 
-def landing_incremental_restart(spark: SparkSession, base_dir: str, files_per_run: int = 2) -> DataFrame:
-    """Loads all landing files over several small runs, stopping inside some of them.
+def landing_incremental_restart(spark: SparkSession, base_dir: str, runs: int = 6) -> DataFrame:
+    """Loads all landing files over about ``runs`` runs, stopping inside some of them.
 
-    Every third run is stopped after writing its new state but before
-    committing it; the next run resumes from the recorded progress.
+    The first payment run is stopped while it copies the base table. Every third
+    run is stopped after writing its new state but before committing it; the next
+    run resumes from the recorded progress. Every run reads the delivered lines,
+    so the number of runs is fixed and the files per run follow from it.
     """
     orders_table = new_work_dir(spark, "orders-table")
     payments_table = new_work_dir(spark, "payments-table")
     base_orders, base_payments = read_orders(spark, base_dir), read_payments(spark, base_dir)
     order_lines, payment_lines = read_order_lines(spark, base_dir), read_payment_lines(spark, base_dir)
     states = read_states(spark, base_dir)
+    files = max(x.select("arquivo").distinct().count() for x in (order_lines, payment_lines))
+    files_per_run = max(1, -(-files // runs))
     run = 0
     while True:
         run += 1
@@ -327,11 +333,11 @@ def landing_incremental_restart(spark: SparkSession, base_dir: str, files_per_ru
             done_orders = landing_job.load_order_files(
                 spark, base_orders, order_lines, states, orders_table, files_per_run, stop_before_commit=stop
             )
-        except RuntimeError:
+        except landing_job.StopRequested:
             done_orders = -1
         try:
             done_payments = landing_job.load_payment_files(
-                spark, base_payments, payment_lines, payments_table, files_per_run, stop_after_data=stop
+                spark, base_payments, payment_lines, payments_table, files_per_run, stop_after_data=stop, stop_in_base=run == 1
             )
         except landing_job.StopRequested:
             done_payments = -1
@@ -355,6 +361,21 @@ def report_from_landing_merged(spark: SparkSession, base_dir: str, year: int = D
     return published
 
 
+def report_incremental_by_month(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The report published by creation month, refreshed in the months each load of landing files touches."""
+    return build_monthly_report(
+        spark,
+        read_orders(spark, base_dir),
+        read_payments(spark, base_dir),
+        read_order_lines(spark, base_dir),
+        read_payment_lines(spark, base_dir),
+        read_states(spark, base_dir),
+        (new_work_dir(spark, "orders-table"), new_work_dir(spark, "payments-table")),
+        new_work_dir(spark, "monthly-report"),
+        year,
+    )
+
+
 def publish_report_replace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publishes the 2024 report, then the 2025 report, to one target; returns what it holds."""
     target = new_work_dir(spark, "report")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import in_calendar_year
 from orderlens.operators.report import REPORT_SORT_KEYS, declined_legitimate_report
 from orderlens.sinks.publish import publish_parquet
-from orderlens.sources.text import read_order_files, read_payment_files
+from orderlens.sources.text import ORDER_SEPARATOR, list_files, read_order_files, read_payment_files
 
 log = logging.getLogger(__name__)
 
@@ -105,11 +105,30 @@ def publish_report(report: DataFrame, output_path: str, year: int) -> tuple[Data
     return published, audit
 
 
+class MissingInput(RuntimeError):
+    """Raised when an input folder holds no file to read."""
+
+
 def run_report_job(
-    spark: SparkSession, orders_path: str, payments_path: str, output_path: str, year: int = 2025
+    spark: SparkSession,
+    orders_path: str,
+    payments_path: str,
+    output_path: str,
+    year: int = 2025,
+    separator: str = ORDER_SEPARATOR,
+    header: bool = True,
+    order_files: str | None = None,
 ) -> ReportJobResult:
-    """Raw order CSV and payment JSON Lines files to a published, audited Parquet report."""
-    orders = read_order_files(spark, orders_path)
+    """Raw order CSV and payment JSON Lines files to a published, audited Parquet report.
+
+    ``order_files`` is a file-name pattern that keeps other order files unopened.
+    A folder without matching files raises ``MissingInput`` and leaves the published
+    report as it is.
+    """
+    for path, pattern in ((orders_path, order_files), (payments_path, None)):
+        if list_files(spark, path, pattern).isEmpty():
+            raise MissingInput(f"no files to read in {path}" + (f" named {pattern}" if pattern else ""))
+    orders = read_order_files(spark, orders_path, separator, header, order_files)
     payments = read_payment_files(spark, payments_path)
     report = declined_legitimate_report(orders, payments, year)
     published, audit = publish_report(report, output_path, year)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS, PAYMENT_SCHEMA
+from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 
 ORDER_SEPARATOR = ";"
 
@@ -84,51 +84,49 @@ def order_fields(text: ColumnOrStr, separator: str = ORDER_SEPARATOR) -> list[Co
     ]
 
 
-def is_json_object(text: ColumnOrStr) -> Column:
-    """True when the line is one complete JSON object."""
-    t = F.trim(_c(text))
-    return t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull()
+def _typed(record: Column, path: str, cast: str, json_types: str) -> Column:
+    """The value at ``path`` when its JSON type matches the pattern ``json_types``, else null."""
+    value = F.try_variant_get(record, path, "variant")
+    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), F.try_variant_get(record, path, cast))
 
 
-def _json_type(variant: Column, path: str) -> Column:
-    """The JSON type of the value at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>``, ...)."""
-    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+NUMBER = "BIGINT|DECIMAL|DOUBLE|FLOAT"
 
 
-# Payment fields that Spark's JSON reader would fill from a value of another JSON type
-# (a number read as text or as epoch seconds); they are kept only when the value is a string.
-_STRING_VALUED = ("id_pedido", "forma_pagamento", "data_processamento")
-
-
-def with_payment_fields(df: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def with_payment_fields(df: DataFrame, text: str, keep: tuple[str, ...] = (), complete: str | None = None) -> DataFrame:
     """``keep`` columns plus the six payment columns parsed from ``text``.
 
-    Keys bind by exact name; a value of the wrong JSON type is null on its
-    own (Spark's reader would turn a number into text, or into a time, for
-    the id, method and time fields, so those must be JSON strings); a line
-    that is not one complete JSON object yields nulls. Each line is parsed
-    into a struct and a variant once, in their own projection, and then
-    expanded; Spark keeps the projections apart because merging them would
-    repeat the parse for every field.
+    Keys bind by exact name. The id and the method are text; a value of another
+    JSON type there becomes its text as written. Elsewhere a value of the wrong
+    JSON type is null on its own. The processing time is ISO 8601, read as UTC, or
+    a whole number of seconds since 1970. A line that is not one complete JSON
+    object, or repeats a key, yields nulls; ``complete`` names a column that says
+    whether it was one. The line is parsed as the only element of a list, so a
+    second value on the line makes it invalid.
     """
     t = F.col(text)
-    trimmed = F.trim(t)
-    parsed = df.select(
-        *keep,
-        F.from_json(t, PAYMENT_SCHEMA, {"timeZone": "UTC", "mode": "PERMISSIVE"}).alias("_payment"),
-        F.try_parse_json(t).alias("_variant"),
-        (trimmed.startswith("{") & trimmed.endswith("}")).alias("_braced"),
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    parsed = df.select(*keep, F.from_json(t, "id_pedido string, forma_pagamento string").alias("_texts"), listed.alias("_list"))
+    whole = (F.size("_list") == 1) & F.schema_of_variant(F.get("_list", F.lit(0))).startswith("OBJECT")
+    record = parsed.select(*keep, "_texts", F.when(whole, F.get("_list", F.lit(0))).alias("_record"))
+    found = F.col("_record")
+    seconds = F.timestamp_seconds(_typed(found, "$.data_processamento", "bigint", "BIGINT"))
+    time = parse_utc_timestamp(_typed(found, "$.data_processamento", "string", "STRING"))
+    fraud = F.struct(
+        _typed(found, "$.avaliacao_fraude.fraude", "boolean", "BOOLEAN").alias("fraude"),
+        _typed(found, "$.avaliacao_fraude.score", "double", NUMBER).cast("float").alias("score"),
     )
-    variant = F.col("_variant")
-    # Valid JSON that starts with "{" and ends with "}" is one object.
-    complete = F.col("_braced") & variant.isNotNull()
-    fields = []
-    for c in PAYMENT_COLUMNS:
-        value = F.col(f"_payment.{c}")
-        if c in _STRING_VALUED:
-            value = F.when(_json_type(variant, f"$.{c}") == F.lit("STRING"), value)
-        fields.append(F.when(complete, value).alias(c))
-    return parsed.select(*keep, *fields)
+    held = F.schema_of_variant(F.try_variant_get(found, "$.avaliacao_fraude", "variant")).startswith("OBJECT")
+    fields = {
+        "id_pedido": F.when(found.isNotNull(), F.col("_texts.id_pedido")),
+        "forma_pagamento": F.when(found.isNotNull(), F.col("_texts.forma_pagamento")),
+        "valor_pagamento": _typed(found, "$.valor_pagamento", "double", NUMBER),
+        "status": _typed(found, "$.status", "boolean", "BOOLEAN"),
+        "data_processamento": F.coalesce(time, seconds),
+        "avaliacao_fraude": F.when(held, fraud),
+    }
+    flag = [found.isNotNull().alias(complete)] if complete else []
+    return record.select(*keep, *[fields[c].alias(c) for c in PAYMENT_COLUMNS], *flag)
 
 
 def parse_order_lines(
@@ -147,10 +145,10 @@ def parse_order_lines(
     return data.select(*keep, *order_fields("texto", separator))
 
 
-def parse_payment_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_payment_lines(lines: DataFrame, keep: tuple[str, ...] = (), complete: str | None = None) -> DataFrame:
     """Payment rows from delivered JSON lines; blank lines yield nothing."""
     data = lines.where(F.col("texto") != F.lit(""))
-    return with_payment_fields(data, "texto", keep)
+    return with_payment_fields(data, "texto", keep, complete)
 
 
 def read_text_lines(
@@ -163,7 +161,8 @@ def read_text_lines(
     split, so one task reads each; plain files may be split, and the first
     line is the first row of the split starting at offset 0. That row is found
     with a per-file minimum over a per-row id, which is deterministic for a
-    given set of files, so no file is ever gathered into one task.
+    given set of files. The result has one row per file, which the driver lists
+    anyway, and is broadcast, so the lines themselves are never shuffled.
     ``file_glob`` keeps only matching file names (for example one month's
     files), so the others are never opened.
     """
@@ -189,7 +188,7 @@ def read_text_lines(
         .groupBy(F.col("arquivo").alias("_file"))
         .agg(F.min("_row").alias("_first"))
     )
-    flagged = numbered.join(firsts, F.col("arquivo") == F.col("_file"), "left")
+    flagged = numbered.join(F.broadcast(firsts), F.col("arquivo") == F.col("_file"), "left")
     return flagged.select("arquivo", "texto", (F.col("_row") == F.col("_first")).alias("primeira"))
 
 
@@ -267,14 +266,12 @@ def file_month(arquivo: ColumnOrStr) -> Column:
 __all__ = [
     "ORDER_COLUMNS",
     "file_month",
-    "is_json_object",
     "list_files",
     "raw_file_inventory",
     "order_field_count",
     "order_fields",
     "parse_order_lines",
     "parse_payment_lines",
-
     "read_order_files",
     "read_payment_files",
     "read_text_lines",

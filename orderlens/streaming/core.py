@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlens.sinks.publish import publish_parquet
+from orderlens.sinks.publish import publish_parquet, remove_replaced
 
 
 def file_stream(
@@ -86,11 +86,18 @@ def run_complete_table(stream: DataFrame, target: str, checkpoint: str, partitio
 
     Each micro-batch receives the whole result table and publishes it with a
     staged swap, so readers always see one complete version; replaying a
-    batch after a restart publishes the same content again.
+    batch after a restart publishes the same content again. The version found at
+    the start is kept beside the target; those that this run published itself
+    are removed once replaced, so a stream does not pile up copies.
     """
+    own = False
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        publish_parquet(batch, target)
+        nonlocal own
+        replaced = publish_parquet(batch, target)
+        if own:
+            remove_replaced(batch.sparkSession, replaced)
+        own = True
 
     run_batches(stream, publish, checkpoint, output_mode="complete", partitions=partitions)
 

@@ -132,7 +132,7 @@ def deduplicated_payments(payments: DataFrame) -> DataFrame:
 def orders_payments_within(orders: DataFrame, payments: DataFrame, days: int = 7) -> DataFrame:
     """Order and payment streams matched when the payment comes within ``days`` after the order.
 
-    Bounds are inclusive. The time condition lets Spark drop join state once
+    Bounds are inclusive, and a day is 24 hours in any time zone. The time condition lets Spark drop join state once
     watermarks are set on both inputs; without watermarks nothing is dropped
     and every pair is found whatever the arrival order.
     """
@@ -145,7 +145,7 @@ def orders_payments_within(orders: DataFrame, payments: DataFrame, days: int = 7
     cond = (
         (F.col("ID_PEDIDO") == F.col("_pk"))
         & (F.col("data_processamento") >= F.col("DATA_CRIACAO"))
-        & (F.col("data_processamento") <= F.col("DATA_CRIACAO") + F.expr(f"INTERVAL {days} DAYS"))
+        & (F.col("data_processamento") <= F.col("DATA_CRIACAO") + F.make_interval(hours=F.lit(24 * days)))
     )
     return o.join(p, cond).select(
         "ID_PEDIDO", "UF", "DATA_CRIACAO", "forma_pagamento", "status", "data_processamento"
@@ -156,14 +156,12 @@ def retry_sessions(payments: DataFrame, gap_minutes: int = 30, watermark: str |
     """Each order's attempts grouped into retry sessions separated by more than ``gap_minutes``.
 
     An attempt exactly ``gap_minutes`` after the previous one continues the
-    session. Spark's session window closes a session at ``last + gap``
-    (exclusive), so the window gap is one microsecond (the timestamp
-    precision) longer and the reported end is ``last attempt + gap``. With a
+    session; one a microsecond later starts a new one. With a
     ``watermark``, sessions are emitted once closed (append mode) and their
     state is released.
     """
     attempts = _timed(payments, watermark).where(F.col("id_pedido").isNotNull())
-    window_gap = f"{gap_minutes} minutes 1 microsecond"
+    window_gap = f"{gap_minutes} minutes"
     sessions = attempts.groupBy("id_pedido", F.session_window("data_processamento", window_gap)).agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status")).alias("approved")
     )
@@ -171,7 +169,7 @@ def retry_sessions(payments: DataFrame, gap_minutes: int = 30, watermark: str |
     return sessions.select(
         "id_pedido",
         F.col("session_window.start").alias("session_start"),
-        (F.col("session_window.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+        F.col("session_window.end").alias("session_end"),
         "attempts",
         "approved",
         outcome.alias("outcome"),

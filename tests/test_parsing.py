@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from orderlens.functions import cleaned_method
+from orderlens.operators.landing import validate_payment_lines
 from orderlens.sources.text import parse_order_lines, parse_payment_lines, read_order_files, read_payment_files
 
 
@@ -121,19 +125,44 @@ def test_order_files_can_be_pruned_by_name(spark, tmp_path):
     assert [r.ID_PEDIDO for r in rows] == ["2025-01"]
 
 
-def test_payment_values_of_the_wrong_json_type_are_null(spark):
-    # Made-up lines: a numeric id, method and time, an object as id, trailing junk.
+def test_payment_values_of_another_json_type(spark):
+    # Made-up lines: numbers where text belongs, a time in seconds, quoted numbers and flags.
     df = lines(
         spark,
         [
-            '{"id_pedido":123,"forma_pagamento":5,"data_processamento":1700000000,"status":false}',
-            '{"id_pedido":{"x":1},"status":true}',
-            '{"id_pedido":"a","status":true} junk',
+            '{"id_pedido":120,"forma_pagamento":5.5,"data_processamento":1700000000,"status":"false"}',
+            '{"id_pedido":"a","valor_pagamento":"NaN","avaliacao_fraude":{"fraude":0,"score":"Infinity"}}',
+            '{"id_pedido":"b","valor_pagamento":12,"data_processamento":"15:17:12","avaliacao_fraude":[true]}',
+            '{"id_pedido":"c","data_processamento":"2025","status":null,"Status":true}',
         ],
         name="lote=z/pagamentos-2025-07.json.gz",
     )
-    rows = parse_payment_lines(df).collect()
-    assert rows[0].id_pedido is None and rows[0].forma_pagamento is None and rows[0].data_processamento is None
-    assert rows[0].status is False
-    assert rows[1].id_pedido is None and rows[1].status is True
-    assert rows[2] == tuple([None] * 6)
+    number, quoted, partial, year = parse_payment_lines(df).collect()
+    assert (number.id_pedido, number.forma_pagamento, number.status) == ("120", "5.5", None)
+    assert number.data_processamento == datetime(2023, 11, 14, 22, 13, 20)
+    assert quoted.valor_pagamento is None and tuple(quoted.avaliacao_fraude) == (None, None)
+    assert partial.valor_pagamento == 12.0 and partial.data_processamento is None and partial.avaliacao_fraude is None
+    assert year.data_processamento is None and year.status is None
+
+
+def test_a_line_that_is_not_one_complete_object_is_all_null_and_quarantined(spark):
+    # Made-up broken lines.
+    broken = [
+        '{"id_pedido":"a","status":true}{"id_pedido":"b"}',
+        '{"id_pedido":"a","status":true},{"id_pedido":"b"}',
+        '{"id_pedido":"a","status":true},null',
+        '{"id_pedido":"a","status":true} junk',
+        "{'id_pedido':'a','status':true}",
+        '{"id_pedido":"a","status":tr',
+        '["a"]',
+        '"a"',
+        "null",
+    ]
+    df = lines(spark, broken, name="lote=z/pagamentos-2025-07.json.gz")
+    assert [tuple(r) for r in parse_payment_lines(df).collect()] == [tuple([None] * 6)] * len(broken)
+    assert {r.reason for r in validate_payment_lines(df).collect()} == {"json"}
+
+
+def test_any_accent_is_removed(spark):
+    row = spark.range(1).select(cleaned_method(F.lit(" Cartão_Crédito ")).alias("a"), cleaned_method(F.lit("ÅÝŠåýš")).alias("b")).first()
+    assert tuple(row) == ("CARTAO_CREDITO", "AYSAYS")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.schemas import REPORT_SCHEMA
-from orderlens.sinks.publish import publish_parquet, publish_table_set
+from orderlens.sinks.publish import publish_parquet, publish_partitions, publish_table_set, restore_interrupted
 
 
 def test_rerun_replaces_whole_table(spark, tmp_path):
@@ -84,3 +84,22 @@ def test_failure_between_the_two_renames_restores_the_previous_table(spark, tmp_
     monkeypatch.setattr(publish, "_fs", real_fs)
     assert spark.read.parquet(target).count() == 5
     assert not [p for p in tmp_path.iterdir() if ".staging-" in p.name]
+
+
+def test_the_latest_copy_returns_after_a_kill_between_the_renames(spark, tmp_path):
+    target = tmp_path / "report"
+    for rows in (2, 3, 4):
+        publish_parquet(spark.range(rows), str(target))
+    target.rename(tmp_path / ".report.previous-killed")
+    assert restore_interrupted(spark, str(target)) and not restore_interrupted(spark, str(target))
+    assert spark.read.parquet(str(target)).count() == 4
+
+
+def test_only_the_named_partitions_are_replaced(spark, tmp_path):
+    target = str(tmp_path / "table")
+    rows = spark.range(6).select("id", F.concat(F.lit("p"), F.col("id") % 3).alias("part"))
+    publish_parquet(rows, target, ["part"])
+    untouched = {p.name for p in (tmp_path / "table" / "part=p0").iterdir()}
+    publish_partitions(rows.where("part = 'p1' and id = 4"), target, "part", ["p1", "p2"])
+    assert sorted((r.id, r.part) for r in spark.read.parquet(target).collect()) == [(0, "p0"), (3, "p0"), (4, "p1")]
+    assert {p.name for p in (tmp_path / "table" / "part=p0").iterdir()} == untouched

@@ -21,69 +21,73 @@ def ts(*args) -> datetime:
 
 @pytest.fixture()
 def orders(spark):
+    """Made-up orders: one id on two rows, one spelled in upper case, one created just before midnight UTC."""
     rows = [
-        ("1", "A", 10.0, 2, ts(2025, 3, 10, 12), "SP", 1),
-        ("2", "B", 5.0, 1, ts(2024, 7, 1, 9), "RJ", 2),
-        ("3", "C", 20.0, 3, ts(2025, 6, 15, 8), "MG", 3),
+        ("c0ffee01", "CAFÉ EM GRÃOS", 31.9, 4, ts(2025, 8, 2, 7, 30), "PE", 501),
+        ("c0ffee01", "FILTRO DE PAPEL", 6.25, 2, ts(2025, 8, 2, 7, 30), "PE", 501),
+        ("BA9E1002", "PÃO DE QUEIJO", 18.0, 1, ts(2025, 11, 20, 16), "GO", 77),
+        ("7ea00003", "CHÁ MATE", 9.5, 6, ts(2024, 12, 31, 23, 59), "RS", 12),
     ]
     return spark.createDataFrame(rows, ORDER_SCHEMA)
 
 
 @pytest.fixture()
 def payments(spark):
+    """Made-up attempts: every combination of declined and legitimate for one id, and one attempt for each other id."""
+    at = ts(2025, 8, 2, 8)
     rows = [
-        ("1", "cartao", 20.0, False, ts(2025, 3, 11), (False, 0.1)),
-        ("2", "boleto", 5.0, False, ts(2024, 7, 2), (False, 0.2)),
-        ("3", "pix", 60.0, True, ts(2025, 6, 16), (False, 0.3)),
-        ("3", "credito", 60.0, False, ts(2025, 6, 16), (True, 0.9)),
+        ("c0ffee01", "PIX", 140.1, False, at, (False, 0.02)),
+        ("c0ffee01", "BOLETO", 140.1, True, at, (False, 0.02)),
+        ("c0ffee01", "CARTAO_CREDITO", 140.1, False, at, (True, 0.97)),
+        ("c0ffee01", "CARTAO_CREDITO", 140.1, True, at, (True, 0.91)),
+        ("ba9e1002", "PIX", 18.0, False, ts(2025, 11, 20, 17), (False, 0.4)),
+        ("7ea00003", "PIX", 57.0, False, ts(2025, 1, 1, 0, 5), (False, 0.1)),
     ]
     return spark.createDataFrame(rows, PAYMENT_SCHEMA)
 
 
-def test_filter_declined_legitimate_keeps_declined_and_legitimate(payments):
-    ids = sorted(r.id_pedido for r in report.filter_declined_legitimate(payments).collect())
-    assert ids == ["1", "2"]
+def test_only_the_declined_and_legitimate_combination_passes(payments):
+    kept = report.filter_declined_legitimate(payments).where("id_pedido = 'c0ffee01'").collect()
+    assert [(r.forma_pagamento, r.status, r.avaliacao_fraude.fraude) for r in kept] == [("PIX", False, False)]
 
 
-def test_filter_order_year_keeps_the_year(orders):
-    ids = sorted(r.ID_PEDIDO for r in report.filter_order_year(orders, 2025).collect())
-    assert ids == ["1", "3"]
+@pytest.mark.parametrize(("year", "states"), [(2024, ["RS"]), (2025, ["GO", "PE", "PE"]), (2026, [])])
+def test_the_year_is_that_of_the_creation_time_in_utc(orders, year, states):
+    assert sorted(r.UF for r in report.filter_order_year(orders, year).collect()) == states
 
 
-def test_join_keeps_order_key_spelling_only(orders, payments):
-    joined = report.join_orders_payments(
-        report.filter_order_year(orders, 2025), report.filter_declined_legitimate(payments)
-    )
-    assert [r.ID_PEDIDO for r in joined.collect()] == ["1"]
-    assert "id_pedido" not in joined.columns and "ID_PEDIDO" in joined.columns
+def test_every_row_of_an_id_pairs_with_every_attempt_and_case_matters(orders, payments):
+    joined = report.join_orders_payments(orders, payments)
+    assert joined.columns.count("ID_PEDIDO") == 1 and "id_pedido" not in joined.columns
+    pairs = [(r.ID_PEDIDO, r.PRODUTO) for r in joined.collect()]
+    assert pairs.count(("c0ffee01", "CAFÉ EM GRÃOS")) == pairs.count(("c0ffee01", "FILTRO DE PAPEL")) == 4
+    assert len(pairs) == 9 and "BA9E1002" not in {i for i, _ in pairs}
 
 
-def test_projection_computes_total_from_price_and_quantity(orders, payments):
-    joined = report.join_orders_payments(orders.where("ID_PEDIDO = '1'"), payments)
-    row = report.project_report(joined).first()
-    assert row.valor_total == 20.0 and row.forma_pagamento == "cartao"
+def test_a_report_has_one_row_per_pair_with_the_orders_own_total(orders, payments):
+    out = report.declined_legitimate_report(orders, payments, 2025)
+    assert out.columns == REPORT_COLUMNS
+    created = datetime(2025, 8, 2, 7, 30)
+    rows = sorted(map(tuple, out.collect()), key=lambda r: r[3])
+    assert rows == [("c0ffee01", "PE", "PIX", 6.25 * 2, created), ("c0ffee01", "PE", "PIX", 31.9 * 4, created)]
 
 
 def test_sort_uses_every_key_in_order(spark):
+    later, sooner = ts(2025, 9, 9, 12), ts(2025, 9, 9, 11, 59)
     rows = [
-        ("a", "SP", "pix", 1.0, ts(2025, 1, 1)),
-        ("b", "MG", "cartao", 1.0, ts(2025, 1, 2)),
-        ("c", "MG", "boleto", 1.0, ts(2025, 1, 3)),
-        ("d", "MG", "boleto", 1.0, ts(2025, 1, 1)),
-        ("e", None, "boleto", 1.0, ts(2025, 1, 1)),
-        ("f", "MG", None, 1.0, ts(2025, 1, 1)),
-        ("g", "MG", "PIX", 1.0, None),
+        ("r8", "TO", "BOLETO", 2.0, sooner),
+        ("r7", "AM", "pix", 2.0, sooner),
+        ("r6", "AM", "PIX", 2.0, later),
+        ("r5", "AM", "PIX", 2.0, sooner),
+        ("r4", "AM", "PIX", 2.0, None),
+        ("r3", "AM", None, 2.0, later),
+        ("r2", None, "PIX", 2.0, later),
+        ("r1", None, None, 2.0, later),
     ]
     df = spark.createDataFrame(rows, "id_pedido string, UF string, forma_pagamento string, valor_total double, data_pedido timestamp")
     ordered = [r.id_pedido for r in report.sort_report(df).collect()]
     # Nulls first; upper-case sorts before lower-case (binary order).
-    assert ordered == ["e", "f", "g", "d", "c", "b", "a"]
-
-
-def test_report_values_and_columns(orders, payments):
-    out = report.declined_legitimate_report(orders, payments, 2025)
-    assert out.columns == REPORT_COLUMNS
-    assert [tuple(r) for r in out.collect()] == [("1", "SP", "cartao", 20.0, ts(2025, 3, 10, 12).replace(tzinfo=None))]
+    assert ordered == ["r1", "r2", "r3", "r4", "r5", "r6", "r7", "r8"]
 
 
 def test_report_edge_rules(spark):

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from orderlens.plans.report_job import run_report_job
+from orderlens.plans.report_job import MissingInput, run_report_job
 
 # Made-up delivery files for the test: each line exercises one rule.
 ORDER_FILE = """ID_PEDIDO;PRODUTO;VALOR_UNITARIO;QUANTIDADE;DATA_CRIACAO;UF;ID_CLIENTE
@@ -96,3 +96,18 @@ def test_command_line_job_prints_the_audit(spark, tmp_path, capsys):
     )
     audit = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert code == 0 and audit["row_count"] == 6 and audit["sort_inversions"] == 0
+
+
+def test_an_empty_input_folder_leaves_the_published_report_alone(spark, tmp_path):
+    orders_dir, payments_dir, empty = tmp_path / "pedidos", tmp_path / "pagamentos", tmp_path / "empty"
+    for folder in (orders_dir, payments_dir, empty):
+        folder.mkdir()
+    (orders_dir / "pedidos-2025-01.csv").write_text(ORDER_FILE.split("\n", 1)[1].replace(";", "|"))
+    (payments_dir / "pagamentos-2025-01.json").write_text(PAYMENT_FILE)
+    target = str(tmp_path / "relatorio")
+    job = lambda orders, payments, **options: run_report_job(spark, str(orders), str(payments), target, 2025, "|", False, **options)
+    assert job(orders_dir, payments_dir).audit.row_count == 6
+    for orders, payments, options in [(orders_dir, empty, {}), (empty, payments_dir, {}), (orders_dir, payments_dir, {"order_files": "x*"})]:
+        with pytest.raises(MissingInput):
+            job(orders, payments, **options)
+    assert spark.read.parquet(target).count() == 6

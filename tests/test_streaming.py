@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import functions as F
 
-from orderlens.schemas import PAYMENT_COLUMNS, PAYMENT_SCHEMA
+from orderlens.schemas import ORDER_SCHEMA, PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from orderlens.sources.tables import read_orders, read_payments
 from orderlens.streaming import payments as payment_streams
 from orderlens.streaming.core import file_stream, run_complete_table, run_to_files
@@ -192,3 +194,25 @@ def test_sessions_in_append_mode_with_a_watermark_are_final(spark, small_dir, tm
     # Every emitted session is a final session of the whole table.
     assert emitted.count() > 0
     assert emitted.exceptAll(batch).count() == 0
+
+
+def test_an_attempt_after_exactly_the_gap_continues_the_session(spark):
+    start = datetime(2025, 7, 1, 12, tzinfo=timezone.utc)
+    times = [start, start + timedelta(minutes=30), start + timedelta(minutes=60, microseconds=1)]
+    rows = [("a", "PIX", 1.0, False, t, None) for t in times]
+    sessions = payment_streams.retry_sessions(spark.createDataFrame(rows, PAYMENT_SCHEMA), 30).orderBy("session_start").collect()
+    assert [r.attempts for r in sessions] == [2, 1]
+    assert (sessions[0].session_end - sessions[0].session_start) == timedelta(minutes=60)
+
+
+def test_seven_days_are_as_long_across_a_clock_change(spark):
+    created = datetime(2025, 3, 5, 12, tzinfo=timezone.utc)  # clocks in New York change on 9 March
+    orders = spark.createDataFrame([("a", "P", 1.0, 1, created, "SP", 1)], ORDER_SCHEMA)
+    times = [created + timedelta(days=7), created + timedelta(days=7, microseconds=1)]
+    payments = spark.createDataFrame([("a", "PIX", 1.0, True, t, None) for t in times], PAYMENT_SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert payment_streams.orders_payments_within(orders, payments, 7).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
