@@ -63,10 +63,11 @@ def _scan(docs: DataFrame, vocabulary: list[str], fewest: int) -> DataFrame:
     sentences = F.split(F.lower(F.coalesce("text", F.lit(""))), SENTENCE_ENDS)
     clean = F.filter(F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, SEPARATORS, " "))), lambda s: s != "")
     known = F.array(*[F.lit(w) for w in vocabulary])
-    blocks = F.filter(F.transform("sentences", lambda s: F.array_intersect(known, F.split(s, " "))), lambda b: F.size(b) >= fewest)
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), clean.alias("sentences")).select(
-        "doc_id", "text_hash", blocks.alias("blocks"), F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" ")).alias("words")
-    )
+    shared = F.transform("sentences", lambda s: F.array_intersect(known, F.split(s, " ")))
+    blocks = F.filter(shared, lambda b: F.size(b) >= fewest).alias("blocks")
+    words = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" ")).alias("words")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), clean.alias("sentences"))
+    rows = rows.select("doc_id", "text_hash", blocks, words)
     total = F.when(F.col("words") == "  ", F.lit(0)).otherwise(_spaces(F.col("words")) - 1)
     rows = rows.withColumn("n_words", total.cast("long"))
     counts, firsts, lasts, labels = [], [], [], []
@@ -92,7 +93,8 @@ def _scan(docs: DataFrame, vocabulary: list[str], fewest: int) -> DataFrame:
 def _similar_sentences(scanned: DataFrame, templates: list[tuple[list[str], str]]) -> DataFrame:
     """``doc_id``, ``text_hash``, ``found`` (labels) and ``score`` of the texts with a sentence like a notice."""
     blocks = scanned.select("doc_id", "text_hash", F.explode("blocks").alias("block")).distinct()
-    frequency = {r.word: r["count"] for r in blocks.select(F.explode("block").alias("word")).groupBy("word").count().collect()}
+    counts = blocks.select(F.explode("block").alias("word")).groupBy("word").count()  # a row per word of the notices
+    frequency = {r.word: r["count"] for r in counts.collect()}
     order = sorted({w for words, _ in templates for w in words}, key=lambda w: (frequency.get(w, 0), w))
     rank = {word: k for k, word in enumerate(order)}
     rows = []
@@ -101,10 +103,12 @@ def _similar_sentences(scanned: DataFrame, templates: list[tuple[list[str], str]
         need = _needed(len(ranks))
         everything = F.array(*[F.lit(r) for r in ranks])
         for place, first in enumerate(ranks[: len(ranks) - need + 1]):
-            rows.append(F.struct(F.lit(first).alias("rank"), F.lit(place).alias("place"), F.lit(need).alias("need"), everything.alias("notice"), F.lit(label).alias("label")))
+            facts = {"rank": F.lit(first), "place": F.lit(place), "need": F.lit(need), "notice": everything, "label": F.lit(label)}
+            rows.append(F.struct(*[value.alias(name) for name, value in facts.items()]))
     prefixes = scanned.sparkSession.range(1).select(F.inline(F.array(*rows)))
-    ranked = F.array_sort(F.transform("block", lambda w: F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])[w]))
-    firsts = blocks.select("doc_id", "text_hash", ranked.alias("ranks")).select("*", F.posexplode("ranks").alias("at", "rank"))
+    rank_of = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
+    ranked = F.array_sort(F.transform("block", lambda w: rank_of[w])).alias("ranks")
+    firsts = blocks.select("doc_id", "text_hash", ranked).select("*", F.posexplode("ranks").alias("at", "rank"))
     left = F.least(F.size("notice") - F.col("place"), F.size("ranks") - F.col("at"))
     # One row per word of a notice's prefix: the number of notices bounds this table.
     candidates = firsts.join(F.broadcast(prefixes), "rank").where(left >= F.col("need"))

@@ -16,6 +16,7 @@ import hashlib
 import random
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -31,6 +32,9 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 LABELS = ("", *KINDS)
 #: Most words in a segment; documents in the training sample; stretches of words learned from.
 LONGEST, SAMPLE_DOCUMENTS, TRAINING_STRETCHES = 6, 4000, 900
+#: Stretches that must share a fact for it to count: the patterns label what they miss as harmless, and facts of
+#: a single stretch would learn that by heart.
+SEEN_IN = 3
 
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -43,6 +47,10 @@ KEY = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b[\s\"']*[
 MARK = re.compile(r"[0-9@]|[(\[]at[)\]]")
 MARKED_WORD = re.compile(r"(?<!\S)(?:(?![(\[]at[)\]])[^\s0-9@])*+(?:[0-9@]|[(\[]at[)\]])\S*+")
 WORD = re.compile(r"\S+")
+LONE_AT = re.compile(r"@|[(\[]at[)\]]")
+WORD_BEFORE = re.compile(r"(\S+)\s+$")
+#: Characters looked at for the word before a lone "at" sign.
+LONGEST_WORD = 80
 EDGES = "\"'`.,;:!?()[]<>{}#$%&*|"
 
 
@@ -53,7 +61,7 @@ class Span(NamedTuple):
 
 
 def _digits(text: str) -> str:
-    return "".join(filter(str.isdigit, text))
+    return re.sub("[^0-9]", "", text)
 
 
 def _luhn(digits: str) -> bool:
@@ -61,6 +69,14 @@ def _luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def _is_card(digits: str) -> bool:
+    return 12 <= len(digits) <= 19 and _luhn(digits)
+
+
+def _is_byte(digits: str) -> bool:
+    return len(digits.lstrip("0")) < 4 and int(digits) < 256
+
+
 def _emails(line: str) -> Iterator[tuple[int, int]]:
     done, at = 0, line.find("@")
     while at >= 0:
@@ -78,8 +94,8 @@ def _emails(line: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(line: str) -> list[Span]:
     """The e-mail addresses, IP addresses, card and phone numbers of a line, by kind and place."""
     found = [Span(i, j, "email") for i, j in _emails(line)]
-    found += [Span(*m.span(), "ip") for m in IP.finditer(line) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.group().split("."))]
-    found += [Span(*m.span(), "card") for m in CARD.finditer(line) if 12 <= len(d := _digits(m.group())) <= 19 and _luhn(d)]
+    found += [Span(*m.span(), "ip") for m in IP.finditer(line) if all(map(_is_byte, m.group().split(".")))]
+    found += [Span(*m.span(), "card") for m in CARD.finditer(line) if _is_card(_digits(m.group()))]
     found += [Span(*m.span(), "phone") for m in PHONE.finditer(line) if 9 <= len(_digits(m.group())) <= 15]
     return found
 
@@ -96,17 +112,19 @@ def marked_lines(text: str) -> Iterator[tuple[int, str]]:
 
 
 def _stretches(line: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of words to be cut into segments: marked words and single words between them."""
+    """Runs of marked words to be cut into segments; a lone "at" sign brings the word on either side along."""
     run: list[tuple[int, int]] = []
     for found in MARKED_WORD.finditer(line):
-        if run:
-            between = [m.span() for _, m in zip(range(3), WORD.finditer(line, run[-1][1], found.start()))]
-            if len(between) > 2:
-                yield run
-                run = []
-            else:
-                run += between
-        run.append(found.span())
+        start, end = found.span()
+        words = [(start, end)]
+        if LONE_AT.fullmatch(line, start, end):
+            before = WORD_BEFORE.search(line, max(run[-1][1] if run else 0, start - LONGEST_WORD), start)
+            after = WORD.search(line, end)
+            words = [*([before.span(1)] if before else []), *words, *([after.span()] if after else [])]
+        if run and WORD.search(line, run[-1][1], words[0][0]):
+            yield run
+            run = []
+        run += [w for w in words if not run or w[0] >= run[-1][1]]
     if run:
         yield run
 
@@ -129,12 +147,24 @@ def _facts(line: str, start: int, end: int, words: int) -> list[str]:
     letters = sum(map(str.isalpha, part))
     kept = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]+", "0", part[:80]))
     before = WORD.findall(line[max(0, start - 24) : start])
-    facts = ["any", f"words {words}", f"digits {_size(len(digits))}", f"letters {_size(letters)}", f"marks {_size(len(part) - len(digits) - letters)}"]
-    facts += [f"shape {kept[:12]}", f"dots {min(part.count('.'), 5)}", f"before {before[-1].lower()[-12:] if before else ''}"]
-    facts += ["at"] * ("@" in part or "(at)" in part or "[at]" in part) + ["plus"] * part.startswith("+") + ["bracket"] * ("(" in part)
-    facts += ["hex"] * bool(re.fullmatch(r"[0-9a-fA-F]{16,}", part)) + ["checked"] * (12 <= len(digits) <= 19 and _luhn(digits))
-    facts += [f"mixed {_size(len(part))}"] * (words == 1 and bool(digits) and letters > 3)
-    return facts
+    facts = ["any", f"words {words}", f"digits {_size(len(digits))}", f"letters {_size(letters)}"]
+    facts += [f"marks {_size(len(part) - len(digits) - letters)}", f"dots {min(part.count('.'), 5)}"]
+    facts += [f"shape {kept[:12]}", f"before {before[-1].lower()[-12:] if before else ''}"]
+    flags = {
+        "at": "@" in part or "(at)" in part or "[at]" in part,
+        "plus": part.startswith("+"),
+        "bracket": "(" in part,
+        "hex": re.fullmatch(r"[0-9a-fA-F]{16,}", part),
+        "card": _is_card(digits),
+        f"mixed {_size(len(part))}": words == 1 and digits and letters > 3,
+    }
+    return facts + [name for name, holds in flags.items() if holds]
+
+
+def _candidates(line: str, words: list[tuple[int, int]]) -> dict[tuple[int, int], list[str]]:
+    """The facts of every candidate segment, from word ``i`` to before word ``j``."""
+    ends = [(i, j) for i in range(len(words)) for j in range(i + 1, min(i + LONGEST, len(words)) + 1)]
+    return {(i, j): _facts(line, words[i][0], words[j - 1][1], j - i) for i, j in ends}
 
 
 class SegmentModel:
@@ -145,14 +175,10 @@ class SegmentModel:
         self.weights = np.zeros((0, len(LABELS)))
         self.follows = np.zeros((len(LABELS), len(LABELS)))
 
-    def segments(self, line: str, words: list[tuple[int, int]], learn: bool = False) -> dict[tuple[int, int], list[int]]:
-        """Known facts of every candidate segment, from word ``i`` to before word ``j``."""
-        found = {}
-        for i in range(len(words)):
-            for j in range(i + 1, min(i + LONGEST, len(words)) + 1):
-                facts = _facts(line, words[i][0], words[j - 1][1], j - i)
-                found[i, j] = [self.rows.setdefault(f, len(self.rows)) for f in facts] if learn else [self.rows[f] for f in facts if f in self.rows]
-        return found
+    def segments(self, line: str, words: list[tuple[int, int]]) -> dict[tuple[int, int], list[int]]:
+        """Rows of the known facts of every candidate segment."""
+        found = _candidates(line, words)
+        return {place: [self.rows[f] for f in facts if f in self.rows] for place, facts in found.items()}
 
     def scores(self, segments: dict[tuple[int, int], list[int]]) -> dict[tuple[int, int], np.ndarray]:
         out = {}
@@ -251,15 +277,22 @@ def fit_segment_model(texts: list[str], epochs: int = 6, rate: float = 0.3) -> S
     draw.shuffle(examples)
     if not any(label for _, _, truth in examples for _, _, label in truth):
         return None
-    prepared = [(model.segments(line, words, learn=True), truth) for line, words, truth in examples[:TRAINING_STRETCHES]]
+    chosen = examples[:TRAINING_STRETCHES]
+    seen = Counter(f for line, words, _ in chosen for f in {f for facts in _candidates(line, words).values() for f in facts})
+    model.rows = {fact: k for k, fact in enumerate(sorted(f for f, n in seen.items() if n >= SEEN_IN))}
+    prepared = [(model.segments(line, words), truth) for line, words, truth in chosen]
     model.weights = np.zeros((len(model.rows), len(LABELS)))
-    squares = [np.full_like(x, 1e-2) for x in (model.weights, model.follows)]
+    values = (model.weights, model.follows)
+    squares, sums = ([np.full_like(x, start) for x in values] for start in (1e-2, 0.0))
     for _ in range(epochs):
         draw.shuffle(prepared)
         for segments, truth in prepared:
-            for value, gradient, square in zip((model.weights, model.follows), model.gradients(segments, truth), squares):
+            for value, gradient, square, total in zip(values, model.gradients(segments, truth), squares, sums):
                 square += gradient**2
                 value += rate * gradient / np.sqrt(square)
+                total += value
+    # The mean over all steps: the last stretches seen must not outweigh the others.
+    model.weights, model.follows = (total / (epochs * len(prepared)) for total in sums)
     return model
 
 
@@ -290,9 +323,9 @@ def _finder(model: SegmentModel | None) -> Callable[[Iterator[pa.RecordBatch]],
                 counts.append([sum(s.kind == kind for s in base) for kind in KINDS[:4]])
                 digests.append(hashlib.sha256(_written(base).encode()).hexdigest())
                 written.append(_written(base + added))
-            numbers = np.array(counts, np.int64).reshape(-1, 4)
+            numbers = [pa.array(n) for n in np.array(counts, np.int64).reshape(-1, 4).T]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(numbers[:, k]) for k in range(4)), pa.array(digests, pa.string()), pa.array(written, pa.string())],
+                [batch.column("doc_id"), *numbers, pa.array(digests, pa.string()), pa.array(written, pa.string())],
                 names=["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"],
             )
 

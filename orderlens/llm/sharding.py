@@ -31,16 +31,18 @@ def _nodes(docs: DataFrame) -> DataFrame:
     """Each row's id, size in bytes plus one, checksum and text hash; a null text has no bytes."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("node")
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("node"),
     )
 
 
 def _links(docs: DataFrame) -> DataFrame:
     """Distinct ``node`` (hash of a text) and ``link`` (hash of a long line) where a line occurs in several texts."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= LINKING_LINE)
-    held = docs.where(F.col("text").isNotNull()).select(
-        F.xxhash64("text").alias("node"), F.explode(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))).alias("link")
-    )
+    links = F.transform(lines, lambda line: F.xxhash64(line))
+    held = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), F.explode(links).alias("link"))
     held = saved(held.distinct(), "shard-lines")
     shared = held.groupBy("link").count().where("count > 1").select("link")
     return saved(held.join(shared, "link").select("node", "link"), "shard-links")
@@ -60,15 +62,17 @@ def propagate(links: DataFrame, weights: DataFrame, shards: int, quota: float) -
     state = weights.join(links.select("node").distinct(), "node").withColumn("shard", _start("node", shards))
     state = saved(state, "shard-state")
     for turn in range(ROUNDS):
-        placed = links.join(state, "node")
-        per_line = placed.groupBy("link").agg(
-            F.sum("copies").alias("all"), *[F.sum(F.when(F.col("shard") == k, F.col("copies")).otherwise(0)).alias(f"in{k}") for k in range(shards)]
-        )
-        votes = links.join(per_line, "link").groupBy("node").agg(*[F.sum(F.col(f"in{k}") / F.col("all")).alias(f"v{k}") for k in range(shards)])
-        # The largest share wins; on a tie a document stays, else the lowest shard is taken.
-        options = [F.struct(F.round(f"v{k}", 9), (F.col("shard") == k).cast("int"), F.lit(-k).alias("low")) for k in range(shards)]
-        wished = saved(state.join(votes, "node").select("node", "copies", "shard", (-F.greatest(*options)["low"]).alias("wish")), "shard-wishes")
-        counts = {(r.shard, r.wish): r.rows for r in wished.groupBy("shard", "wish").agg(F.sum("copies").alias("rows")).collect()}
+        held = [F.sum(F.when(F.col("shard") == k, F.col("copies")).otherwise(0)).alias(f"in{k}") for k in range(shards)]
+        per_line = links.join(state, "node").groupBy("link").agg(F.sum("copies").alias("all"), *held)
+        shares = [F.sum(F.col(f"in{k}") / F.col("all")).alias(f"v{k}") for k in range(shards)]
+        votes = links.join(per_line, "link").groupBy("node").agg(*shares)
+        # The largest share wins. On a tie all neighbours prefer the same shard, another one in each round.
+        ranks = [F.lit((k + turn) % shards) for k in range(shards)]
+        options = [F.struct(F.round(f"v{k}", 9), ranks[k], F.lit(k).alias("to")) for k in range(shards)]
+        wish = F.greatest(*options)["to"].alias("wish")
+        wished = saved(state.join(votes, "node").select("node", "copies", "shard", wish), "shard-wishes")
+        moves = wished.groupBy("shard", "wish").agg(F.sum("copies").alias("rows")).collect()
+        counts = {(r.shard, r.wish): r.rows for r in moves}
         if all(a == b for a, b in counts):
             break
         held = [sum(n for (a, _), n in counts.items() if a == k) for k in range(shards)]
@@ -76,7 +80,8 @@ def propagate(links: DataFrame, weights: DataFrame, shards: int, quota: float) -
         admitted = [min(1.0, max(0.0, quota - held[k]) / asked[k]) if asked[k] else 0.0 for k in range(shards)]
         chance = F.array(*[F.lit(x) for x in admitted])[F.col("wish")]
         drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(_SLICES)) / _SLICES
-        state = saved(wished.select("node", "copies", F.when(drawn < chance, F.col("wish")).otherwise(F.col("shard")).alias("shard")), "shard-state")
+        placed = F.when(drawn < chance, F.col("wish")).otherwise(F.col("shard")).alias("shard")
+        state = saved(wished.select("node", "copies", placed), "shard-state")
     return state.select("node", "shard")
 
 
@@ -98,7 +103,8 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     order = running_totals(wished, ["wish", "node", "doc_id"], ["one"])
     order = saved(order, "shard-order")
     rows = dict(order.groupBy("wish").count().collect())
-    return _fill_quotas(order, [rows.get(k, 0) for k in range(shards + 1)], shards, total).drop("wish", "one", "_cum_one")
+    placed = _fill_quotas(order, [rows.get(k, 0) for k in range(shards + 1)], shards, total)
+    return placed.drop("wish", "one", "_cum_one")
 
 
 def _fill_quotas(order: DataFrame, wishes: list[int], shards: int, total: int) -> DataFrame:
@@ -116,27 +122,28 @@ def _fill_quotas(order: DataFrame, wishes: list[int], shards: int, total: int) -
     waiting = pick([sum(left_over[:k]) for k in range(shards + 1)], F.col("wish")) + beyond
     free_until = [sum(free[: k + 1]) for k in range(shards)]
     next_free = reduce(add, [(F.col("waiting") >= n).cast("int") for n in free_until])
+    free_before = pick([n - f for n, f in zip(free_until, free)], F.col("shard"))
+    late = F.col("waiting") - free_before + pick(kept, F.col("shard"))
     placed = order.withColumn("waiting", F.when(beyond >= 0, waiting)).withColumn("place", place)
-    return (
-        placed.withColumn("shard", F.coalesce(next_free, F.col("wish")))
-        .withColumn(
-            "slot",
-            F.when(F.col("waiting").isNull(), F.col("place")).otherwise(
-                F.col("waiting") - pick([n - f for n, f in zip(free_until, free)], F.col("shard")) + pick(kept, F.col("shard"))
-            ),
-        )
-        .drop("waiting", "place")
-    )
+    placed = placed.withColumn("shard", F.coalesce(next_free, F.col("wish")))
+    return placed.withColumn("slot", F.coalesce(late, F.col("place"))).drop("waiting", "place")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every stored document, with equal numbers of rows per shard."""
     placed = balanced_shards(read_table(spark, folder, "documents"))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def sharded_corpus(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_shard`` and ``_slot``; repeated rows are joined to their places once each."""
-    placed = balanced_shards(docs).select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
-    texts = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit("")))).dropDuplicates(["doc_id", "_text"])
-    return texts.join(placed, texts.doc_id.eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_node"))).drop("_id", "_node", "_text")
+    """``docs`` with ``_shard`` and ``_slot``, which replace columns of these names.
+
+    Rows that repeat an id and text are joined to their places once each.
+    """
+    places = {"doc_id": "_id", "node": "_node", "shard": "_shard", "slot": "_slot"}
+    placed = balanced_shards(docs).select(*[F.col(name).alias(new) for name, new in places.items()])
+    texts = docs.drop("_shard", "_slot").withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    texts = texts.dropDuplicates(["doc_id", "_text"])
+    same = texts.doc_id.eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_node"))
+    return texts.join(placed, same).drop("_id", "_node", "_text")

@@ -45,9 +45,13 @@ def _largest(values: np.ndarray) -> int:
     return max(int(values.max(initial=0)), -int(values.min(initial=0)))
 
 
-def _searcher(query_ids: np.ndarray, queries: np.ndarray, top: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+Batches = Iterator[pa.RecordBatch]
+
+
+def _searcher(query_ids: np.ndarray, queries: np.ndarray, top: int) -> Callable[[Batches], Batches]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        postings = [(t, rows, queries[rows, t, None]) for t in range(queries.shape[1]) if len(rows := np.flatnonzero(queries[:, t]))]
+        holders = [(t, np.flatnonzero(column)) for t, column in enumerate(queries.T)]
+        postings = [(t, rows, queries[rows, t, None]) for t, rows in holders if len(rows)]
         largest = _largest(queries) * queries.shape[1]
         best = [np.empty(0, np.int64)] * 3  # query row, candidate id, score
         floor = np.full(len(queries), LIMITS.min)

@@ -1,10 +1,10 @@
 """Toxic documents by a factorization machine over hashed terms.
 
 Terms are words and the beginnings of words, which cover inflected and compound
-forms. Each distinct term of a text has a weight of its own and a short vector; the dot
-product of two terms' vectors adds to the score when both occur. So a pair such
-as an insult and the mention of a group counts for more than the two words do on
-their own, including pairs that were rare in training.
+forms. Each distinct term of a text has a weight of its own and a short vector;
+the dot product of two terms' vectors adds to the score when both occur. So a
+pair such as an insult and the mention of a group counts for more than the two
+words do on their own, including pairs that were rare in training.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ TELLING = 4.0
 TOXIC_FROM = 0.7
 
 
-def distinct_terms(data: np.ndarray, offsets: np.ndarray, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def distinct_terms(
+    data: np.ndarray, offsets: np.ndarray, used: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Rows of each text's distinct terms, and the range of each text; only rows flagged in ``used``, if given."""
     words = find_words(data, offsets, LETTERS)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(words.bounds))
@@ -115,13 +117,14 @@ def fit_term_pairs(
             group = order[low : low + texts_per_step]
             widths = np.diff(bounds)[group]
             own = np.repeat(np.arange(len(group)), widths)
-            used = terms[np.repeat(bounds[group], widths) + np.arange(len(own)) - np.repeat(np.cumsum(widths) - widths, widths)]
+            used = terms[np.arange(len(own)) + np.repeat(bounds[group] - np.cumsum(widths) + widths, widths)]
             score, joint = model.sums(used, np.concatenate(([0], np.cumsum(widths))))
             missed = (truth[group] - probability(score)) / len(group)
             model.bias += rate * missed.sum()
             single = np.bincount(used, missed[own], count) - decay * model.weights
             pulls = missed[own, None] * (joint[own] - model.vectors[used])
-            paired = np.stack([np.bincount(used, pulls[:, k], count) for k in range(FACTORS)], axis=1) - decay * model.vectors
+            paired = np.stack([np.bincount(used, pulls[:, k], count) for k in range(FACTORS)], axis=1)
+            paired = paired - decay * model.vectors
             for value, gradient, square in zip((model.weights, model.vectors), (single, paired), squares):
                 square += gradient**2
                 value += rate * gradient / np.sqrt(square)
@@ -165,7 +168,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every stored document, learned without the test fold."""
     labels = read_table(spark, folder, "labels").where(~held_out("doc_id", 3, 1))
-    found = score_toxicity(read_table(spark, folder, "documents"), labels.select("doc_id", F.col("toxic").alias("label")))
-    return found.select(
-        "doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    )
+    labels = labels.select("doc_id", F.col("toxic").alias("label"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    found = score_toxicity(read_table(spark, folder, "documents"), labels)
+    return found.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", predicted)
