@@ -95,7 +95,7 @@ def stream_method_running_totals(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def stream_watermark_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily payment counts with a one-day watermark; days are emitted once closed."""
+    """Daily payment counts with a one-day watermark; days are emitted once closed, so the newest ones are missing."""
     stream = payment_streams.daily_counts_with_watermark(payments_stream(spark, base_dir), "1 day")
     return _to_files(spark, stream, "stream-daily")
 

@@ -208,7 +208,8 @@ def daily_counts_with_watermark(payments: DataFrame, delay: str = "1 day") -> Da
 
     In append mode a day is emitted once the watermark passes its end, and
     its state is then released, so state stays bounded however long the
-    stream runs.
+    stream runs. The last days of a stream that ends are therefore never
+    emitted: no later payment moves the watermark past them.
     """
     timed = _timed(payments, delay)
     counts = timed.groupBy(F.window("data_processamento", "1 day")).agg(F.count(F.lit(1)).alias("payments"))
