@@ -168,10 +168,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     prints = saved(docs.select("doc_id", "text").mapInArrow(_fingerprints, "doc_id long, fp long"), "fingerprints")
     roots = connected_components(fingerprint_links(prints))
     first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    rooted = saved(
-        first.join(roots, first.fp == roots.node, "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root")),
-        "fingerprint-roots",
-    )
+    rooted = first.join(roots, first.fp == roots.node, "left")
+    rooted = saved(rooted.select("fp", "first_id", F.coalesce("root", "fp").alias("root")), "fingerprint-roots")
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(rooted.join(names, "root").select("fp", "component_id"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
@@ -186,13 +184,14 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with only the smallest doc_id of each near-duplicate group, all columns kept.
 
-    Rows that repeat a doc_id count as one document. The ids to drop are few, so
-    the texts are normally filtered where they lie.
+    Rows that repeat a doc_id count as one document; rows without one stay. The ids
+    to drop are written first: where they are few, the planner sees it and filters
+    the texts where they lie.
     """
     groups = saved(near_duplicate_groups(docs).select("doc_id", "component_id"), "groups")
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     copies = groups.where("doc_id != component_id").select("doc_id")
-    same_id = docs.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(copies.union(repeated), "doc_id", "left_anti").select(docs.columns).unionByName(
-        same_id.select(docs.columns)
-    )
+    dropped = saved(copies.union(repeated).distinct(), "copies")
+    once_more = saved(repeated.join(copies, "doc_id", "left_anti"), "repeated-ids")
+    same_id = docs.join(once_more, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).unionByName(same_id.select(docs.columns))
