@@ -53,7 +53,8 @@ def _word_counter(wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatc
 
 
 def _summed_counts(texts: DataFrame, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int]:
-    rows = texts.select("text").mapInArrow(_word_counter(wanted), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.select("text").mapInArrow(_word_counter(wanted), "counter long, n long")
+    rows = counted.groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     words = rows[rows["counter"] >= 0].sort_values("counter")
     return words["counter"].to_numpy(), words["n"].to_numpy(), int(rows.loc[rows["counter"] < 0, "n"].sum())
 
@@ -92,9 +93,8 @@ def _item_reader(frequencies: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
                     chance *= frequencies[_counter(ids[k : k + len(codes)])]
                 items.append(ids.view(np.int64))
                 seeds.append(np.unique(codes[chance * 1e6 <= CHANCE_PER_MILLION]).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("item_id"), *(pa.array(x, pa.list_(pa.int64())) for x in (items, seeds))], names=["item_id", "words", "seeds"]
-            )
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (items, seeds)]
+            yield pa.RecordBatch.from_arrays([rows.column("item_id"), *lists], names=["item_id", "words", "seeds"])
 
     return read
 
@@ -111,10 +111,11 @@ def _all_set(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 def seed_filter(seeds: DataFrame) -> np.ndarray:
     """A Bloom filter of ``seed``, whose size does not depend on their number."""
-    places = F.explode(F.array(*[F.shiftrightunsigned("seed", shift).bitwiseAND((1 << FILTER_BITS) - 1) for shift in (40, 16)]))
-    bytes_set = seeds.select(places.alias("at")).groupBy(F.shiftright("at", 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, int(at & 7))")).alias("set")).toPandas()
+    places = [F.shiftrightunsigned("seed", shift).bitwiseAND((1 << FILTER_BITS) - 1) for shift in (40, 16)]
+    bytes_used = seeds.select(F.explode(F.array(*places)).alias("at")).groupBy(F.shiftright("at", 3).alias("byte"))
+    held = bytes_used.agg(F.bit_or(F.expr("shiftleft(1, int(at & 7))")).alias("set")).toPandas()
     bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    bits[bytes_set["byte"]] = bytes_set["set"]
+    bits[held["byte"]] = held["set"]
     return bits
 
 
@@ -154,9 +155,9 @@ def _scanner(bits: np.ndarray, margin: int) -> Callable[[Iterator[pa.RecordBatch
 
 
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best Smith-Waterman score of each row of ``items`` in its row of ``passages``, and the passage words up to its end.
+    """The best Smith-Waterman score of each row of ``items`` in its row of ``passages``.
 
-    All pairs advance together, one passage word at a time. Within a row, words missing from the
+    Also returns the number of passage words up to the end of that alignment. All pairs advance together, one passage word at a time. Within a row, words missing from the
     passage are settled by a running maximum, since each step to the right costs the same.
     """
     slope = GAP * np.arange(items.shape[1] + 1, dtype=np.int32)
@@ -190,10 +191,9 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # The fillers differ, so they never match.
             found, end[group] = align(_padded([passages[k] for k in group], 0), _padded([items[k] for k in group], 1))
             score[group] = found / [MATCH * len(items[k]) for k in group]
-        until = batch.column("start").to_numpy() + end
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("item_id"), pa.array(score), pa.array(until)], names=["doc_id", "item_id", "score", "end_word"]
-        )
+        until = pa.array(batch.column("start").to_numpy() + end)
+        columns = {"doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"), "score": pa.array(score), "end_word": until}
+        yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -204,8 +204,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESH
     count as one; equal items are all reported.
     """
     frequencies = word_frequencies(docs, items)
-    known = items.select("item_id", "text").repartition(8)
-    known = saved(known.mapInArrow(_item_reader(frequencies), "item_id long, words array<long>, seeds array<long>"), "items")
+    schema = "item_id long, words array<long>, seeds array<long>"
+    known = saved(items.select("item_id", "text").mapInArrow(_item_reader(frequencies), schema), "items")
     seeds = known.select("item_id", F.explode("seeds").alias("seed"))
     longest = known.agg(F.max(F.size("words"))).first()[0] or 0
     margin = int(longest * MARGIN)
@@ -215,7 +215,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESH
         ),
         "passages",
     )
-    pairs = passages.select("doc_id", "start", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "start", "item_id").distinct()
+    held = passages.select("doc_id", "start", F.explode("seeds").alias("seed"))
+    pairs = held.join(seeds, "seed").select("doc_id", "start", "item_id").distinct()
     # Passages of documents with the same id and place are all aligned; the best one counts.
     full = pairs.join(passages.drop("seeds"), ["doc_id", "start"]).join(known.select("item_id", "words"), "item_id")
     aligned = full.select("doc_id", "item_id", "start", "passage", "words").mapInArrow(
@@ -232,4 +233,5 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold an item; rows with a null doc_id stay."""
-    return docs.join(benchmark_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = saved(benchmark_leaks(docs, items).select("doc_id").distinct(), "leaks")
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
