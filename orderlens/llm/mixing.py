@@ -105,12 +105,11 @@ def mix_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     ``sources`` is an array of names; a null name is a source of its own. ``taken`` is a multiple of
     ``size``, at most ``MOST_REPEATS`` times. Documents of size 0 take no part; repeated rows are
     documents of their own. The choice depends only on ids, sizes and ``seed``. The driver holds one
-    row per membership pattern, never one per document.
+    row per membership pattern, never one per document, and only such tables are broadcast.
     """
     spark = docs.sparkSession
-    docs = saved(
-        docs.select("doc_id", "size", "sources", F.to_json(F.struct(F.array_sort("sources"))).alias("pattern")), "mix-input"
-    )
+    pattern = F.to_json(F.struct(F.array_sort("sources"))).alias("pattern")
+    docs = saved(docs.select("doc_id", "size", "sources", pattern), "mix-input")
     found = docs.groupBy("pattern").agg(F.sum("size").alias("words"), F.first("sources").alias("sources")).collect()
     names = {tuple(dict.fromkeys(r.sources)): r for r in found}
     sizes: dict[str | None, int] = {}
@@ -124,7 +123,7 @@ def mix_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     ]
     routed = spark.createDataFrame(plan, "pattern string, repeats long, wanted long")
     order = F.xxhash64("doc_id", "size", F.lit(seed))
-    open_docs = docs.join(routed, "pattern").withColumn("extra", F.lit(0)).withColumn("seeded", order)
+    open_docs = docs.join(F.broadcast(routed), "pattern").withColumn("extra", F.lit(0)).withColumn("seeded", order)
     return _fill(open_docs).select(
         "doc_id", "size", "sources", (F.col("size") * (F.col("repeats") + F.col("extra"))).alias("taken")
     )
@@ -145,10 +144,10 @@ def _fill(docs: DataFrame) -> DataFrame:
         summed = saved(running_totals(ordered, ["pattern", "seeded", "doc_id"], ["open"]), "mix-order")
         before = summed.groupBy("pattern").agg(F.min(F.col("_cum_open") - F.col("open")).alias("before"))
         chosen = (F.col("open") > 0) & (F.col("_cum_open") - F.col("before") <= F.col("wanted"))
-        marked = summed.join(before, "pattern").withColumn("chosen", chosen)
+        marked = summed.join(F.broadcast(before), "pattern").withColumn("chosen", chosen)
         used = marked.where("chosen").groupBy("pattern").agg(F.sum("open").alias("used"))
         docs = (
-            marked.join(used, "pattern", "left")
+            marked.join(F.broadcast(used), "pattern", "left")
             .withColumn("extra", F.when(F.col("chosen"), 1).otherwise(F.col("extra")))
             .withColumn("wanted", F.col("wanted") - F.coalesce("used", F.lit(0)))
             .drop("open", "_cum_open", "before", "chosen", "used")
@@ -178,6 +177,7 @@ def mixed_corpus(docs: DataFrame) -> DataFrame:
     Rows that share a doc_id are each taken as often as the most taken of them.
     """
     taken = mix_documents(sized_documents(docs)).where("taken > 0")
-    times = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    repeated = docs.join(times, docs.doc_id.eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.expr("sequence(1, _times)")))
-    return repeated.select(docs.columns)
+    most = F.max(F.col("taken") / F.col("size")).cast("int")
+    times = taken.groupBy(F.col("doc_id").alias("_id")).agg(most.alias("_times"))
+    repeated = docs.join(times, docs.doc_id.eqNullSafe(F.col("_id")))
+    return repeated.withColumn("_copy", F.explode(F.expr("sequence(1, _times)"))).select(docs.columns)
