@@ -22,6 +22,7 @@ from orderlens.functions import cleaned_code, cleaned_method, exact_seconds_betw
 from orderlens.operators.joins import join_unique_key
 from orderlens.operators.ranking import running_totals
 from orderlens.schemas import PAYMENT_COLUMNS, PAYMENT_METHODS
+from orderlens.sinks.scratch import saved
 
 # Payments processed before this instant train the classifier; later ones test it.
 TRAINING_CUTOFF = datetime(2025, 10, 1, tzinfo=timezone.utc)
@@ -119,7 +120,7 @@ def fraud_pipeline(seed: int = 11) -> Pipeline:
 
 def train_fraud_model(payments: DataFrame, orders: DataFrame, cutoff: datetime = TRAINING_CUTOFF) -> PipelineModel:
     """Fits the fraud classifier on labelled payments processed before ``cutoff``."""
-    labelled = payment_features(labelled_payments(payments), orders)
+    labelled = payment_features(saved(labelled_payments(payments), "labelled-payments"), orders)
     training = labelled.where(F.col("data_processamento") < F.lit(cutoff)).withColumn(
         "label", F.col("avaliacao_fraude.fraude").cast("double")
     )

@@ -127,15 +127,13 @@ def retry_recovery(payments: DataFrame) -> DataFrame:
     id holding a large share of all attempts is pre-aggregated map-side, and
     its approvals are joined apart from the rest.
     """
-    attempts = (
-        payments.where(
-            F.col("id_pedido").isNotNull() & F.col("status").isNotNull() & F.col("data_processamento").isNotNull()
-        )
-        .select("id_pedido", "forma_pagamento", "valor_pagamento", "status", "data_processamento", "avaliacao_fraude")
-        .distinct()
+    attempts = payments.where(
+        F.col("id_pedido").isNotNull() & F.col("status").isNotNull() & F.col("data_processamento").isNotNull()
     )
     declined = (
         attempts.where(~F.col("status"))
+        .select("id_pedido", "forma_pagamento", "valor_pagamento", "status", "data_processamento", "avaliacao_fraude")
+        .distinct()
         .groupBy("id_pedido")
         .agg(F.count(F.lit(1)).alias("declined_attempts"), F.min("data_processamento").alias("first_declined"))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import cleaned_code, declined_legitimate, normalized_key, order_total, seconds_between
 from orderlens.operators.joins import join_unique_key
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
+from orderlens.sinks.scratch import saved
 
 # Reference SQL (DuckDB): payments whose id matches no order exactly.
 ORPHAN_PAYMENTS_SQL = """
@@ -166,6 +167,7 @@ def orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .withColumn("_hit", F.lit(True))
     )
     orphans = join_unique_key(payments.where(F.col("id_pedido").isNotNull()), "id_pedido", exact, "_k", "left_anti")
+    orphans = saved(orphans, "orphans")  # few rows, used more than once below
     flagged = join_unique_key(orphans.withColumn("_loose", normalized_key("id_pedido")), "_loose", loose, "_nk", "left")
     return flagged.select(*PAYMENT_COLUMNS, F.coalesce(F.col("_hit"), F.lit(False)).alias("normalized_match"))
 
