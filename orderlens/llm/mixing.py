@@ -99,60 +99,70 @@ def _path_to_free_quota(start: tuple, free: dict, sent: dict, users: dict) -> li
     return None
 
 
-def mix_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """``doc_id``, ``size``, ``sources``, ``taken`` for each row of ``docs`` (``doc_id``, ``size``, ``sources``).
+def plan_mix(docs: DataFrame, seed: int = 1) -> DataFrame:
+    """What the mix takes of each membership pattern of ``docs`` (``doc_id``, ``size``, ``sources``).
 
-    ``sources`` is an array of names; a null name is a source of its own. ``taken`` is a multiple of
-    ``size``, at most ``MOST_REPEATS`` times. Documents of size 0 take no part; repeated rows are
-    documents of their own. The choice depends only on ids, sizes and ``seed``. The driver holds one
-    row per membership pattern, never one per document, and only such tables are broadcast.
+    Every document of a ``pattern`` is taken ``repeats`` times, and once more if one of its ``cuts``
+    admits it: its size is at most ``most`` and its seeded number at most ``last``. The driver holds
+    one such row per pattern, never one per document.
     """
     spark = docs.sparkSession
-    pattern = F.to_json(F.struct(F.array_sort("sources"))).alias("pattern")
-    docs = saved(docs.select("doc_id", "size", "sources", pattern), "mix-input")
+    docs = saved(docs.select("doc_id", "size", _pattern("sources"), _seeded("doc_id", "size", seed), "sources"), "mix-input")
     found = docs.groupBy("pattern").agg(F.sum("size").alias("words"), F.first("sources").alias("sources")).collect()
-    names = {tuple(dict.fromkeys(r.sources)): r for r in found}
+    rows = {tuple(dict.fromkeys(r.sources)): r for r in found}
     sizes: dict[str | None, int] = {}
-    for pattern, row in names.items():
-        for name in pattern:
+    for names, row in rows.items():
+        for name in names:
             sizes[name] = sizes.get(name, 0) + row.words
-    quotas = {name: round(x) for name, x in _reachable(source_targets(sizes), sizes).items()}
-    words = route_words({pattern: row.words for pattern, row in names.items()}, quotas)
-    plan = [
-        (row.pattern, *(divmod(words[pattern], row.words) if row.words else (0, 0))) for pattern, row in names.items()
-    ]
-    routed = spark.createDataFrame(plan, "pattern string, repeats long, wanted long")
-    order = F.xxhash64("doc_id", "size", F.lit(seed))
-    open_docs = docs.join(F.broadcast(routed), "pattern").withColumn("extra", F.lit(0)).withColumn("seeded", order)
-    return _fill(open_docs).select(
-        "doc_id", "size", "sources", (F.col("size") * (F.col("repeats") + F.col("extra"))).alias("taken")
-    )
+    quotas = {name: round(target) for name, target in source_targets(sizes).items()}
+    taken = route_words({names: row.words for names, row in rows.items()}, quotas)
+    parts = {row.pattern: divmod(taken[names], row.words) if row.words else (0, 0) for names, row in rows.items()}
+    left, cuts = {pattern: rest for pattern, (_, rest) in parts.items()}, {pattern: [] for pattern in parts}
+
+    def plan() -> DataFrame:
+        lines = [(pattern, parts[pattern][0], left[pattern], cuts[pattern]) for pattern in parts]
+        return spark.createDataFrame(lines, "pattern string, repeats long, left long, cuts array<struct<most:long,last:long>>")
+
+    docs = docs.drop("sources")
+    for _ in range(FILLING_PASSES):
+        # A document too large for what is left ends a pass; the next pass goes on with those that fit.
+        fits = ~_admitted() & (F.col("size") <= F.col("left")) & (F.col("size") > 0)
+        ordered = docs.join(F.broadcast(plan()), "pattern").select(
+            "pattern", "seeded", "doc_id", "left", F.when(fits, F.col("size")).otherwise(0).alias("open")
+        )
+        summed = running_totals(ordered, ["pattern", "seeded", "doc_id"], ["open"])
+        before = summed.groupBy("pattern").agg(F.min(F.col("_cum_open") - F.col("open")).alias("before"))
+        chosen = (F.col("open") > 0) & (F.col("_cum_open") - F.col("before") <= F.col("left"))
+        picked = summed.join(F.broadcast(before), "pattern").where(chosen).groupBy("pattern")
+        for row in picked.agg(F.sum("open").alias("words"), F.max("seeded").alias("last")).collect():
+            cuts[row.pattern].append((left[row.pattern], row.last))
+            left[row.pattern] -= row.words
+    return plan()
 
 
-def _reachable(targets: dict[str | None, float], sizes: dict[str | None, int]) -> dict[str | None, float]:
-    return {name: min(x, MOST_REPEATS * sizes[name]) for name, x in targets.items()}
+def _pattern(sources: str | Column) -> Column:
+    return F.to_json(F.struct(F.array_sort(sources))).alias("pattern")
 
 
-def _fill(docs: DataFrame) -> DataFrame:
-    """Sets ``extra`` to 1 for documents of each pattern, in seeded order, up to its ``wanted`` words.
+def _seeded(doc_id: str, size: str | Column, seed: int) -> Column:
+    return F.xxhash64(doc_id, size, F.lit(seed)).alias("seeded")
 
-    A document too large for what is left ends a pass; the next pass goes on with those that fit.
+
+def _admitted() -> Column:
+    return F.exists("cuts", lambda cut: (F.col("size") <= cut["most"]) & (F.col("seeded") <= cut["last"]))
+
+
+def mix_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
+    """``doc_id``, ``size``, ``sources``, ``taken`` for each row of ``docs`` (``doc_id``, ``size``, ``sources``).
+
+    ``sources`` is an array of names; a null name is a source of its own. ``taken`` is a multiple of
+    ``size``, at most ``MOST_REPEATS`` times. Documents of size 0 take no part; rows that repeat an id
+    and size are taken alike. The choice depends only on ids, sizes and ``seed``.
     """
-    for _ in range(FILLING_PASSES):
-        fits = (F.col("extra") == 0) & (F.col("size") <= F.col("wanted")) & (F.col("size") > 0)
-        ordered = docs.withColumn("open", F.when(fits, F.col("size")).otherwise(0))
-        summed = saved(running_totals(ordered, ["pattern", "seeded", "doc_id"], ["open"]), "mix-order")
-        before = summed.groupBy("pattern").agg(F.min(F.col("_cum_open") - F.col("open")).alias("before"))
-        chosen = (F.col("open") > 0) & (F.col("_cum_open") - F.col("before") <= F.col("wanted"))
-        marked = summed.join(F.broadcast(before), "pattern").withColumn("chosen", chosen)
-        used = marked.where("chosen").groupBy("pattern").agg(F.sum("open").alias("used"))
-        docs = (
-            marked.join(F.broadcast(used), "pattern", "left")
-            .withColumn("extra", F.when(F.col("chosen"), 1).otherwise(F.col("extra")))
-            .withColumn("wanted", F.col("wanted") - F.coalesce("used", F.lit(0)))
-            .drop("open", "_cum_open", "before", "chosen", "used")
-        )
-    return docs
+    rows = docs.select("doc_id", "size", "sources", _pattern("sources"), _seeded("doc_id", "size", seed))
+    times = F.col("repeats") + _admitted().cast("long")
+    planned = rows.join(F.broadcast(plan_mix(docs, seed)), "pattern")
+    return planned.select("doc_id", "size", "sources", (F.col("size") * times).alias("taken"))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
@@ -171,13 +181,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def mixed_corpus(docs: DataFrame) -> DataFrame:
+def mixed_corpus(docs: DataFrame, seed: int = 1) -> DataFrame:
     """``docs`` with each row as often as the mix takes it (0 to 3 times), all columns kept.
 
-    Rows that share a doc_id are each taken as often as the most taken of them.
+    The plan is applied where the texts lie; none is moved.
     """
-    taken = mix_documents(sized_documents(docs)).where("taken > 0")
-    most = F.max(F.col("taken") / F.col("size")).cast("int")
-    times = taken.groupBy(F.col("doc_id").alias("_id")).agg(most.alias("_times"))
-    repeated = docs.join(times, docs.doc_id.eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_copy", F.explode(F.expr("sequence(1, _times)"))).select(docs.columns)
+    row = F.struct(*docs.columns).alias("row")
+    sized = docs.select(row, "doc_id", word_count("text").alias("size"), _pattern(F.array("source")))
+    numbered = sized.select("row", "size", "pattern", _seeded("doc_id", "size", seed))
+    planned = numbered.join(F.broadcast(plan_mix(sized_documents(docs), seed)), "pattern").where("size > 0")
+    times = (F.col("repeats") + _admitted().cast("long")).cast("int")
+    return planned.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
