@@ -1,7 +1,7 @@
 """Shards of equal size that keep linked documents together.
 
-Balanced label propagation: documents are linked by equal texts and by long lines
-they share. They start in the shard that the hash of their text names, so copies
+Balanced label propagation: documents are linked by equal texts and by all lines
+they share; a line counts by its length. They start in the shard that the hash of their text names, so copies
 start together. In each round every linked document looks at the shards of its
 neighbours and wishes itself to the most frequent one; each shard admits no more
 wishes than its quota has room for. At the end unlinked documents fill what is
@@ -21,8 +21,6 @@ from orderlens.operators.ranking import running_totals
 from orderlens.sources.tables import read_table
 
 SHARDS = 8
-#: Lines with at least this many characters link the documents that hold them.
-LINKING_LINE = 400
 ROUNDS = 4
 _SLICES = 1 << 20
 
@@ -39,13 +37,16 @@ def _nodes(docs: DataFrame) -> DataFrame:
 
 
 def _links(docs: DataFrame) -> DataFrame:
-    """Distinct ``node`` (hash of a text) and ``link`` (hash of a long line) where a line occurs in several texts."""
-    lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= LINKING_LINE)
-    links = F.transform(lines, lambda line: F.xxhash64(line))
-    held = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), F.explode(links).alias("link"))
+    """Distinct ``node`` (hash of a text), ``link`` (hash of a line) and ``length`` where a line occurs in several texts.
+
+    Blank lines link nothing.
+    """
+    lines = F.array_distinct(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""))
+    links = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("link"), F.length(line).alias("length")))
+    held = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), F.inline(links))
     held = saved(held.distinct(), "shard-lines")
     shared = held.groupBy("link").count().where("count > 1").select("link")
-    return saved(held.join(shared, "link").select("node", "link"), "shard-links")
+    return saved(held.join(shared, "link").select("node", "link", "length"), "shard-links")
 
 
 def _start(node: str, shards: int) -> Column:
@@ -64,10 +65,15 @@ def propagate(links: DataFrame, weights: DataFrame, shards: int, quota: float) -
     for turn in range(ROUNDS):
         held = [F.sum(F.when(F.col("shard") == k, F.col("copies")).otherwise(0)).alias(f"in{k}") for k in range(shards)]
         per_line = links.join(state, "node").groupBy("link").agg(F.sum("copies").alias("all"), *held)
-        shares = [F.sum(F.col(f"in{k}") / F.col("all")).alias(f"v{k}") for k in range(shards)]
-        votes = links.join(per_line, "link").groupBy("node").agg(*shares)
-        # The largest share wins. On a tie all neighbours prefer the same shard, another one in each round.
+        # On a tie all neighbours prefer the same shard, another one in each round.
         ranks = [F.lit((k + turn) % shards) for k in range(shards)]
+        # The shard with most of a line's rows counts double: else two texts that share one long line would each
+        # stay where they are for the sake of their other, short lines.
+        most = F.greatest(*[F.struct(F.col(f"in{k}").alias("rows"), ranks[k], F.lit(k).alias("to")) for k in range(shards)])["to"]
+        per_line = per_line.withColumn("most", most)
+        double = [F.when(F.col("most") == k, 2).otherwise(1) for k in range(shards)]
+        shares = [F.sum(F.col("length") * double[k] * F.col(f"in{k}") / F.col("all")).alias(f"v{k}") for k in range(shards)]
+        votes = links.join(per_line, "link").groupBy("node").agg(*shares)
         options = [F.struct(F.round(f"v{k}", 9), ranks[k], F.lit(k).alias("to")) for k in range(shards)]
         wish = F.greatest(*options)["to"].alias("wish")
         wished = saved(state.join(votes, "node").select("node", "copies", "shard", wish), "shard-wishes")

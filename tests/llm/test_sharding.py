@@ -42,6 +42,19 @@ def test_documents_move_to_those_that_share_a_long_line(make_docs):
     assert sum(len(s) == 1 for s in together.values()) >= 14  # by chance it would be about one in 64
 
 
+def test_short_lines_link_but_weigh_less_than_long_ones(make_docs):
+    draw = random.Random(1)
+    # Each text shares a line of 8 words with one other text, and a line of one word with every tenth.
+    texts = [f"start {k}\nthe eight words of this line are number{k % 30}\nword{draw.randint(0, 9)}" for k in range(60)]
+    rows = sharding.balanced_shards(make_docs(texts + [f"alone {k}" for k in range(340)])).collect()
+    check_slots(rows)
+    together = defaultdict(set)
+    for r in rows:
+        if r.doc_id < 60:
+            together[r.doc_id % 30].add(r.shard)
+    assert sum(len(s) == 1 for s in together.values()) >= 20  # by chance it would be about one in 8
+
+
 def test_a_group_larger_than_a_shard_runs_over(make_docs):
     rows = sharding.balanced_shards(make_docs(["same"] * 50 + [f"own {k}" for k in range(30)])).collect()
     of_text = check_slots(rows)
