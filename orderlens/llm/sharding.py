@@ -3,8 +3,9 @@
 Balanced label propagation: documents are linked by equal texts and by all lines
 they share; a line counts by its length. They start in the shard that the hash of their text names, so copies
 start together. In each round every linked document looks at the shards of its
-neighbours and wishes itself to the most frequent one; each shard admits no more
-wishes than its quota has room for. At the end unlinked documents fill what is
+neighbours and wishes itself to the most frequent one; shards
+exchange as many documents as wish to go either way, and admit others while their
+quota has room. At the end unlinked documents fill what is
 free, so the numbers of rows per shard differ by one at most.
 """
 
@@ -53,6 +54,26 @@ def _start(node: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(node, F.lit("start")), F.lit(shards)).cast("int")
 
 
+def admitted_moves(counts: dict[tuple[int, int], int], shards: int, quota: float) -> list[list[float]]:
+    """The part of the rows in shard a wishing to be in b that may move, as ``[a][b]``; ``counts`` has their numbers.
+
+    Moves from a to b are matched with those from b to a. What remains takes the free room, also
+    that which other moves leave behind.
+    """
+    pairs = [(a, b) for a, b in counts if a != b]
+    moved = {(a, b): float(min(counts[a, b], counts.get((b, a), 0))) for a, b in pairs}
+    room = [quota - sum(n for (a, _), n in counts.items() if a == k) for k in range(shards)]
+    for _ in range(shards):
+        for k in range(shards):
+            waiting = {a: counts[a, b] - moved[a, b] for a, b in pairs if b == k}
+            part = min(1.0, max(0.0, room[k]) / (sum(waiting.values()) or 1))
+            for a, rows in waiting.items():
+                moved[a, k] += part * rows
+                room[a] += part * rows
+                room[k] -= part * rows
+    return [[moved[a, b] / counts[a, b] if (a, b) in moved else 0.0 for b in range(shards)] for a in range(shards)]
+
+
 def propagate(links: DataFrame, weights: DataFrame, shards: int, quota: float) -> DataFrame:
     """``node`` and ``shard`` of every linked text after ``ROUNDS`` rounds.
 
@@ -65,8 +86,8 @@ def propagate(links: DataFrame, weights: DataFrame, shards: int, quota: float) -
     for turn in range(ROUNDS):
         held = [F.sum(F.when(F.col("shard") == k, F.col("copies")).otherwise(0)).alias(f"in{k}") for k in range(shards)]
         per_line = links.join(state, "node").groupBy("link").agg(F.sum("copies").alias("all"), *held)
-        # On a tie all neighbours prefer the same shard, another one in each round.
-        ranks = [F.lit((k + turn) % shards) for k in range(shards)]
+        # On a tie the texts of a line all prefer the same shard. Lines differ in it, so that wishes go both ways.
+        ranks = [F.xxhash64("link", F.lit(turn), F.lit(k)) for k in range(shards)]
         # The shard with most of a line's rows counts double: else two texts that share one long line would each
         # stay where they are for the sake of their other, short lines.
         most = F.greatest(*[F.struct(F.col(f"in{k}").alias("rows"), ranks[k], F.lit(k).alias("to")) for k in range(shards)])["to"]
@@ -74,17 +95,15 @@ def propagate(links: DataFrame, weights: DataFrame, shards: int, quota: float) -
         double = [F.when(F.col("most") == k, 2).otherwise(1) for k in range(shards)]
         shares = [F.sum(F.col("length") * double[k] * F.col(f"in{k}") / F.col("all")).alias(f"v{k}") for k in range(shards)]
         votes = links.join(per_line, "link").groupBy("node").agg(*shares)
-        options = [F.struct(F.round(f"v{k}", 9), ranks[k], F.lit(k).alias("to")) for k in range(shards)]
+        options = [F.struct(F.round(f"v{k}", 9), F.lit((k + turn) % shards), F.lit(k).alias("to")) for k in range(shards)]
         wish = F.greatest(*options)["to"].alias("wish")
         wished = saved(state.join(votes, "node").select("node", "copies", "shard", wish), "shard-wishes")
         moves = wished.groupBy("shard", "wish").agg(F.sum("copies").alias("rows")).collect()
         counts = {(r.shard, r.wish): r.rows for r in moves}
         if all(a == b for a, b in counts):
             break
-        held = [sum(n for (a, _), n in counts.items() if a == k) for k in range(shards)]
-        asked = [sum(n for (a, b), n in counts.items() if b == k != a) for k in range(shards)]
-        admitted = [min(1.0, max(0.0, quota - held[k]) / asked[k]) if asked[k] else 0.0 for k in range(shards)]
-        chance = F.array(*[F.lit(x) for x in admitted])[F.col("wish")]
+        admitted = admitted_moves(counts, shards, quota)
+        chance = F.array(*[F.array(*[F.lit(x) for x in row]) for row in admitted])[F.col("shard")][F.col("wish")]
         drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(_SLICES)) / _SLICES
         placed = F.when(drawn < chance, F.col("wish")).otherwise(F.col("shard")).alias("shard")
         state = saved(wished.select("node", "copies", placed), "shard-state")

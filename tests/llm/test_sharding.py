@@ -55,6 +55,24 @@ def test_short_lines_link_but_weigh_less_than_long_ones(make_docs):
     assert sum(len(s) == 1 for s in together.values()) >= 20  # by chance it would be about one in 8
 
 
+def test_full_shards_exchange_documents(make_docs):
+    # Every text is linked, so no shard has free room at the start.
+    texts = [f"start {k}\nthe line that only the texts of group {k % 100} share" for k in range(400)]
+    rows = sharding.balanced_shards(make_docs(texts)).collect()
+    check_slots(rows)
+    groups = defaultdict(Counter)
+    for r in rows:
+        groups[r.doc_id % 100][r.shard] += 1
+    together = sum(max(g.values()) for g in groups.values())
+    assert together >= 300  # by chance about 170 of 400
+
+
+def test_moves_are_matched_and_the_rest_fills_free_room():
+    counts = {(0, 0): 90, (0, 1): 10, (1, 0): 4, (1, 1): 96, (2, 0): 20, (2, 2): 70}
+    admitted = sharding.admitted_moves(counts, 3, 100)
+    assert admitted[1][0] == 1 and admitted[0][1] == 0.4 and admitted[2][0] == 0
+
+
 def test_a_group_larger_than_a_shard_runs_over(make_docs):
     rows = sharding.balanced_shards(make_docs(["same"] * 50 + [f"own {k}" for k in range(30)])).collect()
     of_text = check_slots(rows)
