@@ -4,7 +4,8 @@ Two searches share one pass over the texts. The first counts places where the
 words of known phrases stand next to each other. The second is an exact
 set-similarity join between the sentences of all texts and the notices in
 ``TEMPLATES``: a sentence matches when it holds at least ``CONTAINED`` of a
-notice's distinct words. Words are ranked from rare to frequent over all texts. A
+notice's distinct words. Line breaks end a sentence, but notices are often wrapped;
+so where a sentence goes on over lines, overlapping runs of its words are compared too. Words are ranked from rare to frequent over all texts. A
 match must then share one of the notice's rarest words (prefix filter), hold
 enough words at all (length filter) and have enough of them left after the first
 shared one (positional filter), so few pairs need to be counted in full.
@@ -28,6 +29,8 @@ from orderlens.sources.tables import read_table
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: A line or sentence ends here.
 SENTENCE_ENDS = r"[\r\n]+|[.!?;]+\s"
+#: A sentence that may go on over several lines ends here.
+WRAPPED_ENDS = r"[.!?;]+\s"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 CONTAINED = 0.8
 #: Notices and the label each one adds.
@@ -45,6 +48,11 @@ TEMPLATES = [
 ]
 
 
+#: Words in a run of a wrapped sentence, and from one run to the next: a notice fits in with half its length to spare.
+RUN_WORDS = 2 * max(len(re.sub(SEPARATORS, " ", text).split()) for text, _ in TEMPLATES)
+RUN_STEP = RUN_WORDS // 4
+
+
 def _words(text: str) -> list[str]:
     return sorted(set(re.sub(SEPARATORS, " ", text.lower()).split()))
 
@@ -57,16 +65,27 @@ def _spaces(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
+def _wrapped_runs(text: Column, known: Column, fewest: int) -> Column:
+    """The words of ``known`` in each run of the sentences that go on over a line break."""
+    wrapped = F.filter(F.split(text, WRAPPED_ENDS), lambda s: F.trim(s, F.lit(" \t\r\n")).rlike(r"[\r\n]"))
+    words = F.transform(wrapped, lambda s: F.split(F.trim(F.regexp_replace(s, SEPARATORS, " ")), " "))
+    words = F.filter(words, lambda w: F.size(F.array_intersect(known, w)) >= fewest)
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(w) - RUN_WORDS + RUN_STEP), F.lit(RUN_STEP))
+    run = lambda w: F.transform(starts(w), lambda k: F.array_intersect(known, F.slice(w, k, RUN_WORDS)))
+    return F.flatten(F.transform(words, run))
+
+
 def _scan(docs: DataFrame, vocabulary: list[str], fewest: int) -> DataFrame:
     """Per row: word and phrase counts, and each sentence's distinct words from ``vocabulary``, if enough."""
     # lower() also changes letters beyond A-Z, but never into or out of a separator or a word of the phrases and notices.
-    sentences = F.split(F.lower(F.coalesce("text", F.lit(""))), SENTENCE_ENDS)
+    text = F.lower(F.coalesce("text", F.lit("")))
+    sentences = F.split(text, SENTENCE_ENDS)
     clean = F.filter(F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, SEPARATORS, " "))), lambda s: s != "")
     known = F.array(*[F.lit(w) for w in vocabulary])
     shared = F.transform("sentences", lambda s: F.array_intersect(known, F.split(s, " ")))
-    blocks = F.filter(shared, lambda b: F.size(b) >= fewest).alias("blocks")
+    blocks = F.array_distinct(F.filter(F.concat(shared, "runs"), lambda b: F.size(b) >= fewest)).alias("blocks")
     words = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" ")).alias("words")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), clean.alias("sentences"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), clean.alias("sentences"), _wrapped_runs(text, known, fewest).alias("runs"))
     rows = rows.select("doc_id", "text_hash", blocks, words)
     total = F.when(F.col("words") == "  ", F.lit(0)).otherwise(_spaces(F.col("words")) - 1)
     rows = rows.withColumn("n_words", total.cast("long"))

@@ -20,9 +20,13 @@ def plain_search(text: str | None) -> tuple:
 
 
 def plain_similar(text: str | None) -> set[str]:
-    labels = set()
-    for sentence in re.split(licenses.SENTENCE_ENDS, (text or "").lower()):
-        held = set(re.sub(licenses.SEPARATORS, " ", sentence).split())
+    labels, text = set(), (text or "").lower()
+    blocks = [re.sub(licenses.SEPARATORS, " ", s).split() for s in re.split(licenses.SENTENCE_ENDS, text)]
+    for sentence in re.split(r"[.!?;]+\s", text):
+        words = re.sub(licenses.SEPARATORS, " ", sentence).split()
+        if re.search(r"[\r\n]", sentence.strip()):
+            blocks += [words[k : k + licenses.RUN_WORDS] for k in range(0, len(words), licenses.RUN_STEP)]
+    for held in map(set, blocks):
         for notice, label in licenses.TEMPLATES:
             words = set(licenses._words(notice))
             if len(held & words) >= licenses.CONTAINED * len(words):
@@ -47,6 +51,18 @@ def test_search_and_join_equal_the_plain_versions(make_docs):
         assert 0 <= r.score <= 1 and (r.score >= licenses.CONTAINED) == bool(expected)
 
 
+def test_notices_wrapped_over_lines_are_found(make_docs):
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by"""
+    narrow = "\n".join("Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split())
+    far = "a line of other words\n" * 40 + bsd
+    found = {r.doc_id: r.labels for r in licenses.find_licenses(make_docs([bsd, gpl, narrow, far])).collect()}
+    assert found == {0: "bsd", 1: "gpl,gpl-notice", 2: "mit", 3: "bsd"}
+
+
 def test_odd_documents(odd_docs, no_docs):
     rows = licenses.find_licenses(odd_docs).collect()
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
