@@ -47,10 +47,23 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
+def _within_calendar(time: Column) -> Column:
+    """``time`` where it lies in the UTC years 1 to 9999, else null: clients fail on others, and on the very first day."""
+    return F.when(F.unix_micros(time).between(-62_135_510_400_000_000, 253_402_300_799_999_999), time)
+
+
 def parse_utc_timestamp(text: Column) -> Column:
-    """An ISO 8601 date-time; without an offset it is read as UTC."""
+    """An ISO 8601 date-time of the years 1 to 9999; without an offset it is read as UTC."""
     with_zone = F.when(text.rlike(OFFSET_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), with_zone.try_cast("timestamp"))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), _within_calendar(with_zone.try_cast("timestamp")))
+
+
+def epoch_seconds(seconds: Column) -> Column:
+    """The time a whole number of seconds after 1970 began (UTC); null beyond the years 1 to 9999.
+
+    A sender that writes milliseconds or microseconds there gives such a null, never a failure.
+    """
+    return _within_calendar(F.timestamp_micros(F.try_multiply(seconds, F.lit(1_000_000))))
 
 
 ColumnOrStr = Column | str
@@ -93,24 +106,32 @@ def _typed(record: Column, path: str, cast: str, json_types: str) -> Column:
 NUMBER = "BIGINT|DECIMAL|DOUBLE|FLOAT"
 
 
+def _text_as_written(text: Column, key: str, parsed: Column) -> Column:
+    """``parsed``, or the number behind ``"key":`` as the line spells it (``1.50``) where it means the same."""
+    number = F.regexp_extract(text, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(number.try_cast("double") == parsed.try_cast("double"), number).otherwise(parsed)
+
+
 def with_payment_fields(df: DataFrame, text: str, keep: tuple[str, ...] = (), complete: str | None = None) -> DataFrame:
     """``keep`` columns plus the six payment columns parsed from ``text``.
 
     Keys bind by exact name. The id and the method are text; a value of another
     JSON type there becomes its text as written. Elsewhere a value of the wrong
     JSON type is null on its own. The processing time is ISO 8601, read as UTC, or
-    a whole number of seconds since 1970. A line that is not one complete JSON
+    a whole number of seconds since 1970; times beyond year 9999 are null. A line that is not one complete JSON
     object, or repeats a key, yields nulls; ``complete`` names a column that says
     whether it was one. The line is parsed as the only element of a list, so a
     second value on the line makes it invalid.
     """
     t = F.col(text)
     listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
-    parsed = df.select(*keep, F.from_json(t, "id_pedido string, forma_pagamento string").alias("_texts"), listed.alias("_list"))
+    plain = F.from_json(t, "id_pedido string, forma_pagamento string")
+    texts = F.struct(*[_text_as_written(t, c, plain[c]).alias(c) for c in ("id_pedido", "forma_pagamento")])
+    parsed = df.select(*keep, texts.alias("_texts"), listed.alias("_list"))
     whole = (F.size("_list") == 1) & F.schema_of_variant(F.get("_list", F.lit(0))).startswith("OBJECT")
     record = parsed.select(*keep, "_texts", F.when(whole, F.get("_list", F.lit(0))).alias("_record"))
     found = F.col("_record")
-    seconds = F.timestamp_seconds(_typed(found, "$.data_processamento", "bigint", "BIGINT"))
+    seconds = epoch_seconds(_typed(found, "$.data_processamento", "bigint", "BIGINT"))
     time = parse_utc_timestamp(_typed(found, "$.data_processamento", "string", "STRING"))
     fraud = F.struct(
         _typed(found, "$.avaliacao_fraude.fraude", "boolean", "BOOLEAN").alias("fraude"),

@@ -145,6 +145,23 @@ def test_payment_values_of_another_json_type(spark):
     assert year.data_processamento is None and year.status is None
 
 
+def test_times_in_any_unit_never_stop_a_job(spark):
+    # Made-up lines: a time in seconds, milliseconds, microseconds, the largest and smallest whole numbers, and more digits.
+    values = ["1751900000", "1751900000000", "1751900000000000", str(2**63 - 1), str(-(2**63)), "1" * 30, "-62135510400", "-62135596800"]
+    values += ['"9999-12-31T23:59:59-05:00"', '"0000-06-01T00:00:00"', '"9999-12-31T23:59:59.999999"']
+    df = lines(spark, [f'{{"id_pedido":"a","data_processamento":{v}}}' for v in values], name="lote=z/pagamentos-2025-07.json.gz")
+    rows = parse_payment_lines(df).collect()
+    assert {r.id_pedido for r in rows} == {"a"}
+    first, year_one, last = datetime(2025, 7, 7, 14, 53, 20), datetime(1, 1, 2), datetime(9999, 12, 31, 23, 59, 59, 999999)
+    assert [r.data_processamento for r in rows] == [first, *[None] * 5, year_one, None, None, None, last]
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    texts = ['{"id_pedido": 1.50,"forma_pagamento":1e3}', '{"x":{"id_pedido":7},"id_pedido":"1.5"}', '{"id_pedido":true,"forma_pagamento":-0.0}']
+    rows = parse_payment_lines(lines(spark, texts, name="lote=z/pagamentos-2025-07.json.gz")).collect()
+    assert [(r.id_pedido, r.forma_pagamento) for r in rows] == [("1.50", "1e3"), ("1.5", None), ("true", "-0.0")]
+
+
 def test_a_line_that_is_not_one_complete_object_is_all_null_and_quarantined(spark):
     # Made-up broken lines.
     broken = [

@@ -24,6 +24,9 @@ unassessed;A;1.0;1;2025-05-01T00:00:00;ES;1
 quoted;A;1.0;1;2025-05-01T00:00:00;ES;1
 upper;A;1.0;1;2025-05-01T00:00:00;ES;1
 unpaid;A;1.0;1;2025-05-01T00:00:00;ES;1
+millis;A;1.0;1;2025-05-01T00:00:00;GO;1
+micros;A;1.0;1;2025-05-02T00:00:00;GO;1
+largest;A;1.0;1;2025-05-03T00:00:00;GO;1
 ;A;1.0;1;2025-05-01T00:00:00;ES;1
 """
 
@@ -43,6 +46,9 @@ PAYMENT_FILE = """{"id_pedido":"first","forma_pagamento":"PIX","status":false,"a
 {"id_pedido":"UPPER","forma_pagamento":"PIX","status":false,"avaliacao_fraude":{"fraude":false}}
 {"id_pedido":"orphan","forma_pagamento":"PIX","status":false,"avaliacao_fraude":{"fraude":false}}
 {"id_pedido":null,"forma_pagamento":"PIX","status":false,"avaliacao_fraude":{"fraude":false}}
+{"id_pedido":"millis","data_processamento":1751900000000,"status":false,"avaliacao_fraude":{"fraude":false}}
+{"id_pedido":"micros","data_processamento":1751900000000000,"status":false,"avaliacao_fraude":{"fraude":false}}
+{"id_pedido":"largest","data_processamento":9223372036854775807,"status":false,"avaliacao_fraude":{"fraude":false}}
 {not json
 """
 
@@ -53,6 +59,9 @@ EXPECTED = [
     ("comma", "CE", "PIX", None, datetime(2025, 2, 1)),
     ("retry", "DF", "BOLETO", 7.0, datetime(2025, 4, 1)),
     ("retry", "DF", "BOLETO", 7.0, datetime(2025, 4, 1)),
+    ("millis", "GO", None, 1.0, datetime(2025, 5, 1)),
+    ("micros", "GO", None, 1.0, datetime(2025, 5, 2)),
+    ("largest", "GO", None, 1.0, datetime(2025, 5, 3)),
 ]
 
 
@@ -75,7 +84,7 @@ def test_report_job_on_edge_files(spark, tmp_path, zone):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == sorted(EXPECTED, key=repr)
     assert result.report.columns == ["id_pedido", "UF", "forma_pagamento", "valor_total", "data_pedido"]
-    assert (audit.row_count, audit.wrong_year_rows, audit.sort_inversions, audit.distinct_orders) == (6, 0, 0, 5)
+    assert (audit.row_count, audit.wrong_year_rows, audit.sort_inversions, audit.distinct_orders) == (9, 0, 0, 8)
     assert audit.column_names == "id_pedido,UF,forma_pagamento,valor_total,data_pedido"
 
 
@@ -95,7 +104,7 @@ def test_command_line_job_prints_the_audit(spark, tmp_path, capsys):
         ["report", "--orders", str(orders_dir), "--payments", str(payments_dir), "--output", str(tmp_path / "out")]
     )
     audit = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert code == 0 and audit["row_count"] == 6 and audit["sort_inversions"] == 0
+    assert code == 0 and audit["row_count"] == 9 and audit["sort_inversions"] == 0
 
 
 def test_an_empty_input_folder_leaves_the_published_report_alone(spark, tmp_path):
