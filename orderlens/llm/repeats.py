@@ -50,6 +50,12 @@ _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = 31
 
 
+def _widths(length: int) -> tuple[int, int]:
+    """Bytes of a trigger's window, and how far a string that holds it can reach beyond."""
+    window = length // 2
+    return window, length - window
+
+
 class Phrases(NamedTuple):
     """Triggers of a block of texts: their ``starts``, ``texts`` (row numbers), hashes of ``windows`` and of whole ``phrases``."""
 
@@ -72,7 +78,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def find_phrases(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> Phrases:
     """The phrases of texts that lie one after another in ``data``; texts shorter than ``length`` have none."""
-    window, reach = length // 2, length - length // 2
+    window, reach = _widths(length)
     up, down = _powers(STRETCH + 4 * length)
     found: list[tuple[np.ndarray, ...]] = []
     for first in range(0, max(0, len(data) - length + 1), STRETCH):
@@ -120,9 +126,11 @@ def _of_each_text(found: Phrases) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _text_numbers(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A checksum per text, put above the bits of a place: tells apart different texts under one id."""
-    held = memoryview(np.ascontiguousarray(data))
-    return np.array([zlib.crc32(held[i:j]) for i, j in zip(offsets[:-1], offsets[1:])], np.int64) << _PLACE_BITS
+    """Put above the bits of a place: a checksum that tells apart the texts under one id, 0 where there is only one."""
+    numbers = np.zeros(len(batch), np.int64)
+    for k in np.flatnonzero(batch.column("shared_id").to_numpy(zero_copy_only=False)):
+        numbers[k] = zlib.crc32(data[offsets[k] : offsets[k + 1]].tobytes())
+    return numbers << _PLACE_BITS
 
 
 def _parse(length: int):
@@ -172,48 +180,58 @@ def _first_documents(hot: list[int], whole: int):
     return compare
 
 
-def _packed(marks: DataFrame, name: str) -> DataFrame:
-    """One row per document with all its marks (places and masks) in a few bytes each, and the number of zero masks."""
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on in as few bytes each as the largest needs, compressed where that helps."""
+    narrow = values.astype(np.min_scalar_type(int(values.max())))
+    plain, small = narrow.tobytes(), zlib.compress(narrow.tobytes())
+    return bytes([narrow.itemsize]) + plain if len(plain) <= len(small) else bytes([narrow.itemsize + 16]) + small
+
+
+def _unpacked(held: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(held[1:]) if held[0] > 16 else held[1:], f"u{held[0] % 16}").astype(np.int64)
+
+
+def _pack_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of each document's marks and, in the same order, their masks."""
+    for batch in batches:
+        lists = batch.column(1)
+        edges, values = lists.offsets.to_numpy(), lists.values
+        places, masks = (values.field(k).to_numpy() for k in range(2))
+        out: list[list[bytes]] = [[], []]
+        for i, j in zip(edges[:-1], edges[1:]):
+            order = np.argsort(places[i:j])
+            out[0].append(_packed(np.diff(places[i:j][order], prepend=0)))
+            out[1].append(_packed(masks[i:j][order]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(x, pa.binary()) for x in out]], names=["doc", "places", "masks"])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            edges, values = lists.offsets.to_numpy(), lists.values
-            places, masks = (values.field(k).to_numpy() for k in range(2))
-            out, zeros = [], []
-            for i, j in zip(edges[:-1], edges[1:]):
-                order = np.argsort(places[i:j])
-                pair = np.stack((np.diff(places[i:j][order], prepend=0), masks[i:j][order]))
-                out.append(zlib.compress(pair.tobytes()))
-                zeros.append(int((pair[1] == 0).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary()), pa.array(zeros, pa.int64())], names=["doc", name, "open"])
 
-    lists = marks.groupBy("doc").agg(F.collect_list(F.struct("place", "mask")).alias("marks"))
-    return saved(lists.mapInArrow(pack, f"doc long, {name} binary, open long"), "repeats")
+def _marks_by_document(marks: DataFrame, name: str) -> DataFrame:
+    """``doc`` and ``name``, a struct of packed ``places`` and ``masks``: small enough to be sent to the texts of a mid-sized corpus."""
+    lists = marks.groupBy("doc").agg(F.collect_list(F.struct("place", "mask")))
+    packed = lists.mapInArrow(_pack_marks, "doc long, places binary, masks binary")
+    return saved(packed.select("doc", F.struct("places", "masks").alias(name)), name)
 
 
 def _marks(batch: pa.RecordBatch, column: str, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The marks of a block's texts as positions in the block, in order, and their masks."""
+    """The marks of a block's texts as positions in the block, and their masks."""
     places, masks = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for k, packed in enumerate(batch.column(column).to_pylist()):
         if packed:
-            place, mask = np.frombuffer(zlib.decompress(packed), np.int64).reshape(2, -1)
-            place = np.cumsum(place)
+            place = np.cumsum(_unpacked(packed["places"]))
             mine = place >> _PLACE_BITS == numbers[k] >> _PLACE_BITS
             places.append(place[mine] - numbers[k] + offsets[k])
-            masks.append(mask[mine])
+            masks.append(_unpacked(packed["masks"])[mine])
     return np.concatenate(places), np.concatenate(masks)
 
 
 def _surroundings(length: int):
     """The bytes before (nearest first) and after the window of each phrase that is still to be compared."""
-    window, reach = length // 2, length - length // 2
+    window, reach = _widths(length)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             numbers = _text_numbers(batch, data, offsets)
-            places, masks = _marks(batch, "settled", numbers, offsets)
-            places = places[masks == 0]
+            places, _ = _marks(batch, "open", numbers, offsets)
             texts = np.searchsorted(offsets, places, side="right") - 1
             held = data.tobytes()
             before = [held[max(a, p - reach) : p][::-1] for a, p in zip(offsets[texts], places)]
@@ -286,13 +304,13 @@ def _compare_frequent(phrases: DataFrame, reach: int) -> DataFrame:
 
 
 def _without_repeats(length: int):
-    reach = length - length // 2
+    _, reach = _widths(length)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             covered = np.zeros(len(data) + 1, np.int32)
             numbers = _text_numbers(batch, data, offsets)
-            marks = [_marks(batch, c, numbers, offsets) for c in ("settled", "compared")]
+            marks = [_marks(batch, c, numbers, offsets) for c in ("whole", "part")]
             if any(len(places) for places, _ in marks):
                 found = find_phrases(data, offsets, length)
                 first, group = _of_each_text(found)
@@ -324,15 +342,18 @@ def _without_repeats(length: int):
 
 
 def repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """What is left of each row's text without the strings of ``length`` (4 to 120) bytes that a smaller ``doc_id`` holds too.
+    """What is left of each row's text without the strings of ``length`` (5 to 100) bytes that a smaller ``doc_id`` holds too.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256``
     (of the remaining bytes). Strings are judged on the texts as given, so a text that repeats itself
     stays. A null text is empty. Rows with equal ids, repeated rows among them, do not remove each
     other's text; a null id counts as the largest. Only ``doc_id`` and ``text`` are read.
     """
-    reach = length - length // 2
+    _, reach = _widths(length)
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
+    ids = texts.groupBy("doc").count()
+    shared = saved(ids.where("count > 1").select("doc", F.lit(True).alias("shared_id")), "shared-ids")
+    texts = texts.join(shared, "doc", "left").withColumn("shared_id", F.coalesce("shared_id", F.lit(False)))
     columns = "trigger long, phrase long, doc long, place long"
     # A trigger that many documents hold is dealt over many tasks; its phrases are then compared in any case.
     step = max(1, texts.count() // SAMPLED_DOCUMENTS)
@@ -340,19 +361,18 @@ def repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     hot = sample.select("trigger").freqItems(["trigger"], HOT_SHARE).first()[0] or []
     salt = F.when(F.col("trigger").isin(hot), F.pmod(F.xxhash64("doc"), F.lit(SALTS))).otherwise(0)
     dictionary = texts.mapInArrow(_parse(length), columns).repartition("trigger", salt).sortWithinPartitions("trigger", "phrase", "doc")
-    marks = dictionary.mapInArrow(_first_documents(hot, (2 << reach) - 1), "doc long, place long, mask long")
-    settled = _packed(marks, "settled")
+    marks = saved(dictionary.mapInArrow(_first_documents(hot, (2 << reach) - 1), "doc long, place long, mask long"), "marks")
 
-    open_texts = texts.join(settled.where("open > 0").select("doc", "settled"), "doc")
+    open_texts = texts.join(_marks_by_document(marks.where("mask = 0"), "open"), "doc")
     phrases = saved(open_texts.mapInArrow(_surroundings(length), "trigger long, before binary, after binary, doc long, place long"), "phrases")
     large = phrases.groupBy("trigger").count().where(F.col("count") > GROUP).select("trigger")
     groups = max(1, phrases.count() // (GROUP // 2))
     group = F.pmod(F.xxhash64("trigger"), F.lit(groups))
     small = phrases.join(large, "trigger", "left_anti").groupBy(group).applyInArrow(_compare_groups(reach), "doc long, place long, mask long")
     compared = small.union(_compare_frequent(phrases.join(large, "trigger", "left_semi"), reach))
-    compared = _packed(compared, "compared").select("doc", "compared")
 
-    marked = texts.join(settled.select("doc", "settled"), "doc", "left").join(compared, "doc", "left")
+    marked = texts.join(_marks_by_document(marks.where("mask != 0"), "whole"), "doc", "left")
+    marked = marked.join(_marks_by_document(compared, "part"), "doc", "left")
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return marked.mapInArrow(_without_repeats(length), result)
 
