@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import expressions, landing
+from orderlens.operators import customers, drift, expressions, landing
 from orderlens.operators import models as model_ops
 from orderlens.operators import orders as order_ops
 from orderlens.operators import payments as payment_ops
-from orderlens.operators import quality
+from orderlens.operators import quality, versions
 from orderlens.operators import report as report_ops
 from orderlens.operators import summaries
 from orderlens.plans import landing_job
@@ -462,3 +462,32 @@ def order_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order row's total, price times quantity."""
     return expressions.order_total(read_orders(spark, base_dir))
+
+
+def payment_customer_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payment with how busy its customer was in the 24 hours before."""
+    return customers.payment_velocity(read_payments(spark, base_dir), read_orders(spark, base_dir))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that the same customers buy, with support, confidence and lift."""
+    return customers.products_bought_together(read_orders(spark, base_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered again in each later month."""
+    return customers.cohort_retention(read_orders(spark, base_dir))
+
+
+def orders_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes every state of each order with its months of validity and returns it."""
+    validated = landing.validate_order_lines(read_order_lines(spark, base_dir), read_states(spark, base_dir))
+    history = versions.order_versions(read_orders(spark, base_dir), validated.where("reason IS NULL"))
+    target = new_work_dir(spark, "order-history")
+    publish_parquet(history, target)
+    return spark.read.schema(history.schema).parquet(target)
+
+
+def payments_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys and JSON types that the delivered payment lines hold, and which of them the schema does not expect."""
+    return drift.payment_line_drift(read_payment_lines(spark, base_dir))

@@ -112,6 +112,16 @@ def _text_as_written(text: Column, key: str, parsed: Column) -> Column:
     return F.when(number.try_cast("double") == parsed.try_cast("double"), number).otherwise(parsed)
 
 
+def complete_object(text: ColumnOrStr) -> Column:
+    """The line as a variant if it is one complete JSON object without repeated keys, else null.
+
+    It is parsed as the only element of a list, so a second value on the line makes it invalid.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]"))), "$", "array<variant>")
+    first = F.get(listed, F.lit(0))
+    return F.when((F.size(listed) == 1) & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
 def with_payment_fields(df: DataFrame, text: str, keep: tuple[str, ...] = (), complete: str | None = None) -> DataFrame:
     """``keep`` columns plus the six payment columns parsed from ``text``.
 
@@ -285,6 +295,7 @@ def file_month(arquivo: ColumnOrStr) -> Column:
 
 
 __all__ = [
+    "complete_object",
     "ORDER_COLUMNS",
     "file_month",
     "list_files",
