@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.sinks.scratch import saved
@@ -25,6 +25,10 @@ from orderlens.sources.tables import read_table
 SEED_WORDS = 3
 #: A seed is rare if chance would put it into the corpus at most this often per million words.
 CHANCE_PER_MILLION = 0.2
+#: So many of an item's rarest n-grams are seeds in any case, so that items of frequent words are searched too.
+ALWAYS_SEEDS = 3
+#: A seed that more items hold, such as a common way to ask, is left out where an item has others.
+ITEMS_PER_SEED = 100
 #: Word frequencies are kept in this many counters, seeds in a filter of this many bits (powers of two).
 COUNTER_BITS, FILTER_BITS = 18, 24
 #: Words on either side of a seed that belong to its passage, in lengths of the longest item.
@@ -92,7 +96,10 @@ def _item_reader(frequencies: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]]
                 for k in range(SEED_WORDS):
                     chance *= frequencies[_counter(ids[k : k + len(codes)])]
                 items.append(ids.view(np.int64))
-                seeds.append(np.unique(codes[chance * 1e6 <= CHANCE_PER_MILLION]).view(np.int64))
+                codes, first = np.unique(codes, return_index=True)
+                rare = chance[first] * 1e6 <= CHANCE_PER_MILLION
+                rare[np.argsort(chance[first], kind="stable")[:ALWAYS_SEEDS]] = True
+                seeds.append(codes[rare].view(np.int64))
             lists = [pa.array(x, pa.list_(pa.int64())) for x in (items, seeds)]
             yield pa.RecordBatch.from_arrays([rows.column("item_id"), *lists], names=["item_id", "words", "seeds"])
 
@@ -196,17 +203,25 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
+def _telling_seeds(seeds: DataFrame) -> DataFrame:
+    """``seeds`` without those that very many items share; each item keeps those that it shares with the fewest."""
+    held = seeds.groupBy("seed").agg(F.count_distinct("item_id").alias("items"))
+    fewest = F.min("items").over(Window.partitionBy("item_id"))
+    ranked = seeds.join(held, "seed").withColumn("fewest", fewest)
+    return saved(ranked.where((F.col("items") <= ITEMS_PER_SEED) | (F.col("items") == F.col("fewest"))).select("item_id", "seed"), "seeds")
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` (0 to 1) and ``end_word``, the number of words up to the leak's end.
 
     One row per document and item, for its best passage. Null and empty texts, and items of fewer
-    than ``SEED_WORDS`` words or without a rare n-gram, match nothing. Documents that share an id
+    than ``SEED_WORDS`` words, match nothing. Documents that share an id
     count as one; equal items are all reported.
     """
     frequencies = word_frequencies(docs, items)
     schema = "item_id long, words array<long>, seeds array<long>"
     known = saved(items.select("item_id", "text").mapInArrow(_item_reader(frequencies), schema), "items")
-    seeds = known.select("item_id", F.explode("seeds").alias("seed"))
+    seeds = _telling_seeds(known.select("item_id", F.explode("seeds").alias("seed")))
     longest = known.agg(F.max(F.size("words"))).first()[0] or 0
     margin = int(longest * MARGIN)
     passages = saved(

@@ -27,8 +27,8 @@ UNKNOWN = "und"
 FEATURE_BITS = 17
 #: Training documents per language, lines taken from them, and lines joined into one code-switched chain.
 DOCUMENTS_PER_LANGUAGE, TRAINING_LINES, LINES_PER_CHAIN = 400, 12_000, 4
-#: Share of words that must be in one language for a document to stay in a corpus.
-CLEAR_SHARE = 0.5
+#: A word is clear if one language has this probability; so must be this share of the words for a document to stay in a corpus.
+CLEAR_WORD, CLEAR_SHARE = 0.8, 0.5
 BOUNDARY = np.uint32(32)
 
 
@@ -92,11 +92,14 @@ def _labeller(languages: list[str], model: ChainModel | None) -> Callable[[Itera
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            best, score = np.full(len(rows), len(languages)), np.zeros(len(rows))
+            best, score, clear = np.full(len(rows), len(languages)), np.zeros(len(rows)), np.zeros(len(rows))
             if model is not None:
                 items, bounds = word_items(data, offsets)
                 totals = np.zeros((len(items.starts) + 1, len(languages)))
-                np.cumsum(model.marginals(items), axis=0, out=totals[1:])
+                marginals = model.marginals(items)
+                np.cumsum(marginals, axis=0, out=totals[1:])
+                sure = np.concatenate(([0], np.cumsum(marginals.max(axis=1, initial=0) >= CLEAR_WORD)))
+                clear = np.diff(sure[bounds]) / np.maximum(np.diff(bounds), 1)
                 shares = (totals[bounds[1:]] - totals[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)[:, None]
                 best, score = shares.argmax(axis=1), np.clip(shares.max(axis=1), 0, 1)
                 # A-Z settles it for nearly all texts; the others are looked at letter by letter.
@@ -105,15 +108,17 @@ def _labeller(languages: list[str], model: ChainModel | None) -> Callable[[Itera
                     if not _has_letters(rows.column("text")[int(k)].as_py()):
                         best[k], score[k] = len(languages), 0.0
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)],
-                names=["doc_id", "lang_pred", "score"],
+                [rows.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(clear)],
+                names=["doc_id", "lang_pred", "score", "clear"],
             )
 
     return label
 
 
 def identify_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (the share of words in that language) for every row of ``docs``.
+    """``doc_id``, ``lang_pred``, ``score`` (the share of words in that language) and ``clear`` for every row of ``docs``.
+
+    ``clear`` is the share of words that are surely in some language, whichever.
 
     Texts that are null or have no letters are ``und`` with score 0, as are all texts when
     ``labels`` is empty. Ties go to the language first in the alphabet. Repeated rows are each
@@ -121,7 +126,7 @@ def identify_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     languages, model = fit_language_model(docs, labels)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(_labeller(languages, model), "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(_labeller(languages, model), "doc_id long, lang_pred string, score double, clear double")
 
 
 def known_languages(docs: DataFrame) -> DataFrame:
@@ -137,10 +142,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts that have no letters or no language for at least half of their words.
+    """``docs`` without texts that have no letters or no clear language for at least half of their words.
 
-    Rows without a doc_id stay. What goes is the short list, so texts are normally filtered where they lie.
+    The words of a text may be in several languages. Rows without a doc_id stay. What goes is the short list, so texts are normally filtered where they lie.
     """
     found = identify_languages(docs, known_languages(docs))
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < CLEAR_SHARE)).select("doc_id").distinct()
+    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("clear") < CLEAR_SHARE)).select("doc_id").distinct()
     return docs.join(saved(rejected, "unknown-language"), "doc_id", "left_anti").select(docs.columns)

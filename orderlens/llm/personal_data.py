@@ -18,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +52,8 @@ LONE_AT = re.compile(r"@|[(\[]at[)\]]")
 WORD_BEFORE = re.compile(r"(\S+)\s+$")
 #: Characters looked at for the word before a lone "at" sign.
 LONGEST_WORD = 80
+#: Words cut into segments at once.
+LONGEST_STRETCH = 5000
 EDGES = "\"'`.,;:!?()[]<>{}#$%&*|"
 
 
@@ -112,7 +115,10 @@ def marked_lines(text: str) -> Iterator[tuple[int, str]]:
 
 
 def _stretches(line: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of marked words to be cut into segments; a lone "at" sign brings the word on either side along."""
+    """Runs of marked words to be cut into segments; a lone "at" sign brings the word on either side along.
+
+    A run ends after ``LONGEST_STRETCH`` words, so that an endless line of numbers takes no more memory than a long one.
+    """
     run: list[tuple[int, int]] = []
     for found in MARKED_WORD.finditer(line):
         start, end = found.span()
@@ -124,6 +130,9 @@ def _stretches(line: str) -> Iterator[list[tuple[int, int]]]:
         if run and WORD.search(line, run[-1][1], words[0][0]):
             yield run
             run = []
+        if len(run) >= LONGEST_STRETCH:
+            yield run
+            run = []
         run += [w for w in words if not run or w[0] >= run[-1][1]]
     if run:
         yield run
@@ -189,20 +198,32 @@ class SegmentModel:
             out[i, j] = score
         return out
 
+    def score(self, line: str, words: list[tuple[int, int]], i: int, j: int) -> np.ndarray:
+        """The score of each label for the segment from word ``i`` to before word ``j``."""
+        facts = _facts(line, words[i][0], words[j - 1][1], j - i)
+        score = self.weights[[self.rows[f] for f in facts if f in self.rows]].sum(axis=0)
+        if j > i + 1:
+            score[0] = -np.inf  # words outside a find stand alone
+        return score
+
     def cut(self, line: str, words: list[tuple[int, int]]) -> list[Span]:
-        """The best segmentation of a stretch, as the spans of its finds."""
-        scores = self.scores(self.segments(line, words))
-        best, back = np.full((len(words) + 1, len(LABELS)), -np.inf), {}
+        """The best segmentation of a stretch, as the spans of its finds.
+
+        Segments are scored as the search reaches them; only the best way to each word is kept.
+        """
+        size = (len(words) + 1, len(LABELS))
+        best, begun, earlier_label = np.full(size, -np.inf), np.zeros(size, np.int32), np.zeros(size, np.int8)
         best[0, 0] = 0.0
         for j in range(1, len(words) + 1):
             for i in range(max(0, j - LONGEST), j):
-                ways = best[i][:, None] + self.follows + scores[i, j]
-                came = ways.argmax(axis=0)
-                for label in np.flatnonzero(ways.max(axis=0) > best[j]):
-                    best[j, label], back[j, label] = ways[came[label], label], (i, came[label])
+                ways = best[i][:, None] + self.follows + self.score(line, words, i, j)
+                found = ways.max(axis=0)
+                better = found > best[j]
+                best[j][better], begun[j][better] = found[better], i
+                earlier_label[j][better] = ways.argmax(axis=0)[better]
         spans, j, label = [], len(words), int(best[-1].argmax())
         while j:
-            i, earlier = back[j, label]
+            i, earlier = int(begun[j, label]), earlier_label[j, label]
             if label:
                 spans.append(Span(*_trimmed(line, words[i][0], words[j - 1][1]), LABELS[label]))
             j, label = i, int(earlier)
@@ -302,9 +323,13 @@ def find_spans(text: str, model: SegmentModel | None) -> tuple[list[Span], list[
     for start, line in marked_lines(text):
         known = pattern_spans(line)
         base += [Span(start + s.start, start + s.end, s.kind) for s in known]
+        # The furthest end of all spans up to each start tells whether any of them reaches into a find.
+        known = sorted(known)
+        starts, reached = [k.start for k in known], list(accumulate((k.end for k in known), max))
         for words in _stretches(line) if model else ():
             for s in model.cut(line, words):
-                if s.start < s.end and not any(s.start < k.end and k.start < s.end for k in known):
+                before = bisect_left(starts, s.end)
+                if s.start < s.end and not (before and reached[before - 1] > s.start):
                     added.append(Span(start + s.start, start + s.end, s.kind))
     return base, added
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.sinks.scratch import saved
+from orderlens.operators.joins import frequent_values, join_unique_key
 from orderlens.operators.ranking import running_totals
 from orderlens.sources.tables import read_table
 
@@ -46,8 +47,8 @@ def _links(docs: DataFrame) -> DataFrame:
     links = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("link"), F.length(line).alias("length")))
     held = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), F.inline(links))
     held = saved(held.distinct(), "shard-lines")
-    shared = held.groupBy("link").count().where("count > 1").select("link")
-    return saved(held.join(shared, "link").select("node", "link", "length"), "shard-links")
+    shared = held.groupBy(F.col("link").alias("shared")).count().where("count > 1").select("shared")
+    return saved(join_unique_key(held, "link", shared, "shared").select("node", "link", "length"), "shard-links")
 
 
 def _start(node: str, shards: int) -> Column:
@@ -82,7 +83,7 @@ def propagate(links: DataFrame, weights: DataFrame, shards: int, quota: float) -
     a third of all texts adds one row per task. The driver sees one row per pair of shards.
     """
     state = weights.join(links.select("node").distinct(), "node").withColumn("shard", _start("node", shards))
-    state = saved(state, "shard-state")
+    state, hot = saved(state, "shard-state"), frequent_values(links, "link")
     for turn in range(ROUNDS):
         held = [F.sum(F.when(F.col("shard") == k, F.col("copies")).otherwise(0)).alias(f"in{k}") for k in range(shards)]
         per_line = links.join(state, "node").groupBy("link").agg(F.sum("copies").alias("all"), *held)
@@ -94,7 +95,8 @@ def propagate(links: DataFrame, weights: DataFrame, shards: int, quota: float) -
         per_line = per_line.withColumn("most", most)
         double = [F.when(F.col("most") == k, 2).otherwise(1) for k in range(shards)]
         shares = [F.sum(F.col("length") * double[k] * F.col(f"in{k}") / F.col("all")).alias(f"v{k}") for k in range(shards)]
-        votes = links.join(per_line, "link").groupBy("node").agg(*shares)
+        per_line = per_line.withColumnRenamed("link", "line")
+        votes = join_unique_key(links, "link", per_line, "line", hot=hot).groupBy("node").agg(*shares)
         options = [F.struct(F.round(f"v{k}", 9), F.lit((k + turn) % shards), F.lit(k).alias("to")) for k in range(shards)]
         wish = F.greatest(*options)["to"].alias("wish")
         wished = saved(state.join(votes, "node").select("node", "copies", "shard", wish), "shard-wishes")

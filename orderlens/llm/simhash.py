@@ -65,39 +65,49 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0), values], names=["doc_id", "fp"])
 
 
-def linked_roots(fps: np.ndarray, radius: int = RADIUS) -> np.ndarray:
-    """For each of the unsigned fingerprints, the index of its group's first member.
-
-    Groups are the connected components of "differs in at most ``radius`` (1 to 3) bits".
-    """
+def near_pairs(fps: np.ndarray, radius: int = RADIUS) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Per tile, the index pairs of fingerprints that differ in at most ``radius`` (1 to 3) bits, and how many planes were read."""
     n = len(fps)
     bits = np.unpackbits(fps.astype(">u8").view(np.uint8).reshape(n, 8), axis=1)  # n x 64
     planes = np.zeros((64, -(-n // 64) * 64), dtype=np.uint8)
     planes[:, :n] = bits.T
     planes = np.packbits(planes, axis=1, bitorder="little").view(np.uint64)  # 64 x n/64
-    flips = np.where(bits, np.uint64(2**64 - 1), np.uint64(0))  # n x 64
-    root = np.arange(n)
+    full = np.uint64(2**64 - 1)
+    flips = np.where(bits, full, np.uint64(0))  # n x 64
     for first in range(0, n, TILE):
         rows = np.arange(first, min(first + TILE, n))
         columns = planes[:, first // 64 :]  # pairs with earlier tiles are done
         ones, twos, over = (np.zeros((len(rows), columns.shape[1]), dtype=np.uint64) for _ in range(3))
+        # A fingerprint is not compared with itself, nor with the padding: both count as too far from the start.
+        own = rows - first // 64 * 64
+        over[np.arange(len(rows)), own // 64] = np.uint64(1) << (own % 64).astype(np.uint64)
+        if n % 64:
+            over[:, -1] |= full << np.uint64(n % 64)
         for b in range(64):
             carry = columns[b] ^ flips[rows, b, None]
             ones, carry = ones ^ carry, ones & carry
             twos, carry = twos ^ carry, twos & carry
             over |= carry
             if b % 8 == 7:
-                live = ~(over == np.uint64(2**64 - 1)).all(axis=1)
+                live = ~(over == full).all(axis=1)
                 if not live.any():
                     break
                 if live.sum() < len(rows) // 2:
                     rows, ones, twos, over = rows[live], ones[live], twos[live], over[live]
-        else:
-            if radius < 3:
-                over |= twos if radius == 1 else twos & ones
-            near = np.unpackbits((~over).view(np.uint8), axis=1, bitorder="little")[:, : n - first // 64 * 64]
-            i, j = np.nonzero(near)
-            _join(root, rows[i], j + first // 64 * 64)
+        if radius < 3:
+            over |= twos if radius == 1 else twos & ones
+        i, j = np.nonzero(np.unpackbits((~over).view(np.uint8), axis=1, bitorder="little"))
+        yield rows[i], j + first // 64 * 64, b + 1
+
+
+def linked_roots(fps: np.ndarray, radius: int = RADIUS) -> np.ndarray:
+    """For each of the unsigned fingerprints, the index of its group's first member.
+
+    Groups are the connected components of "differs in at most ``radius`` (1 to 3) bits".
+    """
+    root = np.arange(len(fps))
+    for i, j, _ in near_pairs(fps, radius):
+        _join(root, i, j)
     return root
 
 

@@ -29,7 +29,7 @@ STEM_BYTES = (4, 5, 6)
 DOCUMENTS_PER_LABEL = 1000
 #: Standard errors by which a term's frequency must differ between the labels. Others have no weight: the
 #: countless terms that say nothing would add up to noise in a long text.
-TELLING = 4.0
+TELLING = 3.0
 #: Score from which a document counts as toxic.
 TOXIC_FROM = 0.7
 
@@ -98,7 +98,7 @@ def fit_term_pairs(
     epochs: int = 15,
     texts_per_step: int = 100,
     rate: float = 0.05,
-    decay: float = 2e-3,
+    decay: float = 2e-4,
 ) -> TermPairModel:
     """Minimises the logistic loss of 0/1 ``truth`` by adaptive gradient steps over groups of texts."""
     telling = telling_terms(terms, np.repeat(truth, np.diff(bounds)), truth)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,22 @@ def test_only_texts_without_a_clear_language_are_rejected(make_docs):
     docs = make_docs(["the house and the garden", "12 34", None] * 10)
     kept = language.in_known_language(docs)
     assert {r.text for r in kept.collect()} == {"the house and the garden"} and kept.count() == 10
+
+
+def test_texts_in_several_known_languages_stay(spark):
+    docs = spark.read.parquet(f"{FOLDER}/documents.parquet")
+    parts = [docs.where(f"lang = '{code}' and length(text) > 2000").orderBy("doc_id").first().text[:1500] for code in ("en", "de", "fr")]
+    mixed = spark.createDataFrame([(10**6, "\n".join(parts), None), (10**6 + 1, "\n".join(parts[:2]), None)], "doc_id long, text string, lang string")
+    kept = language.in_known_language(docs.select("doc_id", "text", "lang").union(mixed))
+    assert kept.where(f"doc_id >= {10**6}").count() == 2
+    assert kept.count() > 0.98 * docs.count()
+
+
+def test_pair_scores_equal_a_loop_over_all_pairs():
+    rng = np.random.default_rng(2)
+    model = toxicity.TermPairModel(np.arange(30), 0.3, rng.normal(size=30), rng.normal(size=(30, toxicity.FACTORS)))
+    texts = [rng.choice(30, n, replace=False) for n in (0, 1, 2, 9, 0)]
+    got, _ = model.sums(np.concatenate(texts).astype(int), np.concatenate(([0], np.cumsum([len(t) for t in texts]))))
+    for score, terms in zip(got, texts):
+        pairs = sum(model.vectors[a] @ model.vectors[b] for k, a in enumerate(terms) for b in terms[:k])
+        assert np.isclose(score, 0.3 + model.weights[terms].sum() + pairs)

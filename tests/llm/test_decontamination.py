@@ -60,3 +60,27 @@ def test_odd_documents_and_empty_tables(spark, odd_docs, no_docs):
     assert dc.benchmark_leaks(odd_docs, items).count() == 0
     assert dc.benchmark_leaks(no_docs, items).count() == 0
     assert dc.without_leaks(odd_docs, items.where("false")).count() == odd_docs.count()
+
+
+def test_items_without_rare_words_are_found(spark, make_docs):
+    # Made-up texts of few different words: every triple of them is frequent.
+    draw = random.Random(6)
+    common = "the of and to in is that it was for on are as with his they".split()
+    text = lambda n: " ".join(draw.choice(common) for _ in range(n))
+    item = text(40)
+    items = spark.createDataFrame([(1, item), (2, " ".join(common))], "item_id long, text string")
+    long = [text(400) for _ in range(300)]
+    found = dc.benchmark_leaks(make_docs([*long, f"{text(50)} {item} {text(50)}"]), items).where("score = 1")
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(300, 1)]
+    short = [text(12) for _ in range(20)]
+    found = dc.benchmark_leaks(make_docs([*short, " ".join(common)]), items).where("score = 1")
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(20, 2)]
+
+
+def test_items_that_share_a_way_to_ask_are_told_apart(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(dc, "ITEMS_PER_SEED", 5)
+    words = [f"w{k}" for k in range(400)]
+    texts = [f"choose the one right answer to this question {' '.join(words[8 * k : 8 * k + 8])}" for k in range(40)]
+    items = spark.createDataFrame([*enumerate(texts)], "item_id long, text string")
+    found = dc.benchmark_leaks(make_docs(texts[:10]), items, 0.9).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(10)}

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
+
+import numpy as np
 
 from orderlens.llm import personal_data as pd
 
@@ -77,3 +80,49 @@ def test_odd_documents_have_no_personal_data(odd_docs, no_docs):
 def test_long_runs_are_searched_in_linear_time():
     for text in ("9" * 300_000, "a" * 300_000 + "@", "1 " * 100_000, "+" * 100_000):
         pd.find_spans(text, None)
+
+
+def _random_model(draw: random.Random, lines: list[str]) -> pd.SegmentModel:
+    model = pd.SegmentModel()
+    facts = {f for line in lines for words in pd._stretches(line) for held in pd._candidates(line, words).values() for f in held}
+    model.rows = {f: k for k, f in enumerate(sorted(facts))}
+    model.weights = np.array([[draw.uniform(-1, 1) for _ in pd.LABELS] for _ in model.rows])
+    model.follows = np.array([[draw.uniform(-1, 1) for _ in pd.LABELS] for _ in pd.LABELS])
+    return model
+
+
+def test_the_cut_equals_the_best_of_all_segmentations():
+    draw = random.Random(4)
+    lines = [" ".join(draw.choice(["12", "(at)", "+4", "a@b", "7-7", "x9"]) for _ in range(5)) for _ in range(25)]
+    model = _random_model(draw, lines)
+
+    def best(line, words, i, label):
+        """The highest total score of words from ``i`` on, and its spans, over every segmentation and labelling."""
+        if i == len(words):
+            return 0.0, []
+        ways = []
+        for j in range(i + 1, min(i + pd.LONGEST, len(words)) + 1):
+            scores = model.score(line, words, i, j)
+            for k in range(len(pd.LABELS)):
+                rest, spans = best(line, words, j, k)
+                own = [pd.Span(*pd._trimmed(line, words[i][0], words[j - 1][1]), pd.LABELS[k])] if k else []
+                ways.append((model.follows[label, k] + scores[k] + rest, own + spans))
+        return max(ways, key=lambda way: way[0])
+
+    for line in lines[:12]:
+        for words in pd._stretches(line):
+            words = words[:4]
+            assert sorted(model.cut(line, words)) == sorted(best(line, words, 0, 0)[1])
+
+
+def test_an_endless_line_of_numbers_needs_little_memory():
+    model = _random_model(random.Random(5), ["12 345 6789 0"])
+    model.weights[:, 0] += 50  # finds nothing, so that only the search takes memory
+    peaks = []
+    for words in (10_000, 20_000):
+        line = "12 345 6789 0 " * (words // 4)
+        tracemalloc.start()
+        pd.find_spans(line, model)
+        peaks.append(tracemalloc.get_traced_memory()[1] / len(line))
+        tracemalloc.stop()
+    assert peaks[1] < 60 and peaks[1] < 1.2 * peaks[0]

@@ -62,3 +62,12 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert sorted(i for i in ids if i is not None) == [0, 3, 4, 5, 6, 8, 9] and ids.count(None) == 1
     assert simhash.keep_one_of_each_group(no_docs).count() == 0
     assert simhash.near_duplicate_groups(no_docs).count() == 0
+
+
+def test_tiles_are_abandoned_once_every_pair_is_too_far_apart():
+    fps = np.unique(np.random.default_rng(8).integers(0, 2**63, 1000, dtype=np.uint64))
+    tiles = list(simhash.near_pairs(fps))
+    assert len(tiles) == 4 and all(len(i) == 0 and planes < 64 for i, _, planes in tiles)
+    fps[900] = fps[10] ^ np.uint64(5)
+    tiles = list(simhash.near_pairs(fps))
+    assert [(i.tolist(), j.tolist()) for i, j, _ in tiles if len(i)] == [([10], [900])] and tiles[1][2] < tiles[0][2] == 64
