@@ -115,14 +115,14 @@ def test_the_cut_equals_the_best_of_all_segmentations():
             assert sorted(model.cut(line, words)) == sorted(best(line, words, 0, 0)[1])
 
 
-def test_an_endless_line_of_numbers_needs_little_memory():
+def test_an_endless_line_of_numbers_needs_little_memory(monkeypatch):
     model = _random_model(random.Random(5), ["12 345 6789 0"])
     model.weights[:, 0] += 50  # finds nothing, so that only the search takes memory
-    peaks = []
-    for words in (10_000, 20_000):
-        line = "12 345 6789 0 " * (words // 4)
+    line, peaks = "12 345 6789 0 " * 500, []
+    for stretch in (10_000, 100):
+        monkeypatch.setattr(pd, "LONGEST_STRETCH", stretch)
         tracemalloc.start()
-        pd.find_spans(line, model)
+        assert pd.find_spans(line, model) == ([], [])
         peaks.append(tracemalloc.get_traced_memory()[1] / len(line))
         tracemalloc.stop()
-    assert peaks[1] < 60 and peaks[1] < 1.2 * peaks[0]
+    assert peaks[1] < 30 < peaks[0]
