@@ -38,10 +38,10 @@ LONGEST, SAMPLE_DOCUMENTS, TRAINING_STRETCHES = 6, 4000, 900
 SEEN_IN = 3
 
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
-DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 # A match that fails at the first digit of a run fails at all others, so runs are tried once.
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
-CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")  # possessive: a long run leaves no states to go back to
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 KEY = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b[\s\"']*[=:]\s*[\"']?([A-Za-z0-9/+_-]{16,})")
 #: Only words with a digit or an "at" sign can be part of a segment's core.
