@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,25 +18,43 @@ from orderlens.operators.report import (
 )
 from orderlens.plans.landing_job import load_order_files, load_payment_files, order_table, payment_table, start_order_table
 from orderlens.schemas import REPORT_COLUMNS
-from orderlens.sinks.publish import publish_parquet, publish_partitions
+from orderlens.sinks.publish import path_exists, publish_parquet, publish_partitions
 from orderlens.sinks.scratch import saved
 from orderlens.sources.text import file_month
 
 
 def monthly_report(orders: DataFrame, payments: DataFrame, year: int, months: list[str] | None = None) -> DataFrame:
-    """The year's report with its creation month ``mes``, sorted by month and then in report order."""
+    """The year's report with its creation month ``mes``, sorted by month and then in report order.
+
+    The payment's time and amount are a hidden last key, which spreads the equal rows of a stuck checkout.
+    """
     kept = filter_order_year(orders, year)
     if months is not None:
         kept = kept.where(utc_month("DATA_CRIACAO").isin(months))
-    pairs = project_report(join_orders_payments(kept, filter_declined_legitimate(payments)))
-    with_month = pairs.select(*REPORT_COLUMNS, utc_month("data_pedido").alias("mes"))
-    return with_month.orderBy("mes", *[F.col(k).asc_nulls_first() for k in REPORT_SORT_KEYS], F.xxhash64("id_pedido", "valor_total"))
+    pays = filter_declined_legitimate(payments).withColumn("_spread", F.xxhash64("data_processamento", "valor_pagamento"))
+    pairs = project_report(join_orders_payments(kept, pays), "_spread").withColumn("mes", utc_month("data_pedido"))
+    ordered = pairs.orderBy("mes", *[F.col(k).asc_nulls_first() for k in REPORT_SORT_KEYS], "_spread")
+    return ordered.select(*REPORT_COLUMNS, "mes")
+
+
+def _months(orders: DataFrame, year: int) -> set[str]:
+    """Creation months within ``year`` of ``orders``: twelve at most."""
+    return {r.mes for r in filter_order_year(orders, year).select(utc_month("DATA_CRIACAO").alias("mes")).distinct().collect()}
+
+
+def _note_months(spark: SparkSession, path: str, run: str, months: list[str | None]) -> None:
+    spark.createDataFrame([(run, m) for m in months], "run string, mes string").coalesce(1).write.mode("append").parquet(path)
 
 
-def _months(orders: DataFrame, ids: DataFrame, year: int) -> set[str]:
-    """Creation months within ``year`` of the orders named in ``ids``: twelve at most."""
-    named = filter_order_year(orders, year).join(ids, "ID_PEDIDO", "left_semi")
-    return {r.mes for r in named.select(utc_month("DATA_CRIACAO").alias("mes")).distinct().collect()}
+def _open_months(spark: SparkSession, path: str) -> dict[str, set[str]]:
+    """Months noted by runs that never noted their end (a null month), per run."""
+    noted: dict[str, set[str]] = {}
+    if path_exists(spark, path):
+        rows = spark.read.parquet(path)
+        ended = rows.where("mes IS NULL").select("run")
+        for run, month in rows.join(ended, "run", "left_anti").collect():
+            noted.setdefault(run, set()).add(month)
+    return noted
 
 
 def load_month(
@@ -51,20 +71,29 @@ def load_month(
     """Loads delivered lines into the order and payment tables and refreshes the report months they touch.
 
     A corrected order touches the month it was in and the month it is in now; a
-    payment touches the month of its order. Returns the refreshed months.
+    payment touches the month of its order. These months are written down before
+    anything is loaded and closed after the refresh: if a run stops in between, the
+    next one refreshes them too, although the table no longer shows where an order
+    was. Returns the refreshed months.
     """
     orders_path, payments_path = tables
     valid = F.col("reason").isNull()
-    changed = saved(validate_order_lines(order_lines, states).where(valid).select("ID_PEDIDO").distinct(), "changed-orders")
+    changed = saved(validate_order_lines(order_lines, states).where(valid).select("ID_PEDIDO", "DATA_CRIACAO"), "changed-orders")
     paid = validate_payment_lines(payment_lines).where(valid).select(F.col("id_pedido").alias("ID_PEDIDO"))
-    touched = _months(order_table(spark, orders_path), changed, year)
+    named = order_table(spark, orders_path).join(changed.select("ID_PEDIDO").union(paid).distinct(), "ID_PEDIDO", "left_semi")
+    notes, run = f"{orders_path}/report-months", uuid.uuid4().hex
+    touched = _months(named, year) | _months(changed, year)
+    if touched:
+        _note_months(spark, notes, run, sorted(touched))
     load_order_files(spark, base_orders, order_lines, states, orders_path)
     load_payment_files(spark, base_payments, payment_lines, payments_path)
-    orders = order_table(spark, orders_path)
-    touched |= _months(orders, changed.union(paid).distinct(), year)
-    months = sorted(touched)
+    unfinished = _open_months(spark, notes)
+    months = sorted(set().union(*unfinished.values()))
     if months:
-        publish_partitions(monthly_report(orders, payment_table(spark, payments_path), year, months), target, "mes", months)
+        report = monthly_report(order_table(spark, orders_path), payment_table(spark, payments_path), year, months)
+        publish_partitions(report, target, "mes", months)
+        for each in unfinished:
+            _note_months(spark, notes, each, [None])
     return months
 
 

@@ -54,16 +54,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def restore_interrupted(spark: SparkSession, target: str) -> bool:
-    """Moves the latest replaced copy back if a killed publish left ``target`` missing; true if it did."""
+    """Moves the latest replaced copy back if a killed publish left ``target`` missing; true if it did.
+
+    A target that was taken away on purpose stays away.
+    """
     fs, hpath = _fs(spark, target)
     if fs.exists(hpath):
         return False
     qualified = fs.makeQualified(hpath)
-    copies = fs.globStatus(qualified.getParent().suffix(f"/.{qualified.getName()}.previous-*"))
+    copies = fs.globStatus(qualified.getParent().suffix(f"/.{qualified.getName()}.{{previous,removed}}-*"))
     if not copies:
         return False
     # A folder's own time is when its last file was added, so the newest folder is the last version.
     latest = max(copies, key=lambda copy: copy.getModificationTime())
+    if ".removed-" in latest.getPath().getName():
+        return False
     return bool(fs.rename(latest.getPath(), hpath))
 
 
@@ -146,7 +151,7 @@ def _swap(spark: SparkSession, staging: str | None, target: str) -> str | None:
     restore_interrupted(spark, target)
     previous = None
     if fs.exists(target_path):
-        previous = _sibling(spark, target, "previous")
+        previous = _sibling(spark, target, "previous" if staging else "removed")
         if not fs.rename(target_path, _fs(spark, previous)[1]):
             if staging:
                 fs.delete(_fs(spark, staging)[1], True)

@@ -103,3 +103,13 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     publish_partitions(rows.where("part = 'p1' and id = 4"), target, "part", ["p1", "p2"])
     assert sorted((r.id, r.part) for r in spark.read.parquet(target).collect()) == [(0, "p0"), (3, "p0"), (4, "p1")]
     assert {p.name for p in (tmp_path / "table" / "part=p0").iterdir()} == untouched
+
+
+def test_a_partition_that_went_away_is_not_brought_back(spark, tmp_path):
+    target = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string")
+    publish_parquet(rows, target, ["part"])
+    publish_partitions(rows.where("part = 'a'"), target, "part", ["a"])
+    publish_partitions(rows.where("false"), target, "part", ["a"])
+    assert not restore_interrupted(spark, f"{target}/part=a")
+    assert [r.n for r in spark.read.parquet(target).collect()] == [2]
