@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the o
 before it kept. Its result is written to the session's shared work folder and read
 back, so a lost executor never sends the job back to an earlier stage.
 
-1. ``language``: texts without letters, or without one language for half of their words, go.
+1. ``language``: texts without letters, or without a clear language for half of their words, go.
 2. ``near_duplicates``: one document of each near-duplicate group stays.
 3. ``benchmark``: documents that hold an item of the benchmark, also edited, go.
 4. ``mix``: documents are taken zero to three times, until each source has its share of the words.
