@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import customers, drift, expressions, landing
+from orderlens.operators import customers, drift, expressions, landing, matching
 from orderlens.operators import models as model_ops
 from orderlens.operators import orders as order_ops
 from orderlens.operators import payments as payment_ops
@@ -18,6 +18,7 @@ from orderlens.operators import quality, versions
 from orderlens.operators import report as report_ops
 from orderlens.operators import summaries
 from orderlens.plans import landing_job
+from orderlens.plans.monthly_close import close_months
 from orderlens.plans.monthly_report import build_monthly_report
 from orderlens.plans.report_job import audit_report, publish_report
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
@@ -491,3 +492,22 @@ def orders_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def payments_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys and JSON types that the delivered payment lines hold, and which of them the schema does not expect."""
     return drift.payment_line_drift(read_payment_lines(spark, base_dir))
+
+
+def orphan_payments_matched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every orphan payment with the order it most likely belongs to, and the rule that found it."""
+    return matching.match_orphan_payments(read_orders(spark, base_dir), read_payments(spark, base_dir))
+
+
+def orders_quarantine_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validates delivered order lines, repairs the quarantined ones and moves those recovered to the clean table."""
+    work = new_work_dir(spark, "orders-landing")
+    states = read_states(spark, base_dir)
+    landing_job.write_validated(landing.validate_order_lines(read_order_lines(spark, base_dir), states), work, ORDER_COLUMNS)
+    return landing_job.repair_quarantine(spark, work, states).drop("texto")
+
+
+def report_monthly_close(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Closes every delivered month in turn: the report is issued anew, or kept where the month lacks files."""
+    target = new_work_dir(spark, "report")
+    return close_months(read_order_lines(spark, base_dir), read_payment_lines(spark, base_dir), target, year)
