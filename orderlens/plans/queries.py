@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import customers, drift, expressions, landing, matching
+from orderlens.operators import customers, drift, expressions, incidents, landing, matching
 from orderlens.operators import models as model_ops
 from orderlens.operators import orders as order_ops
 from orderlens.operators import payments as payment_ops
@@ -20,7 +20,7 @@ from orderlens.operators import summaries
 from orderlens.plans import landing_job
 from orderlens.plans.monthly_close import close_months
 from orderlens.plans.monthly_report import build_monthly_report
-from orderlens.plans.report_job import audit_report, publish_report
+from orderlens.plans.report_job import audit_report, publish_report, replace_report
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 from orderlens.session import new_work_dir
 from orderlens.sinks.publish import publish_parquet
@@ -351,14 +351,17 @@ def landing_incremental_restart(spark: SparkSession, base_dir: str, runs: int =
     return landing_job.status_frame(spark, statuses)
 
 
-def report_from_landing_merged(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The report over the order and payment tables after merging the landing files; published."""
+def _merged_report(spark: SparkSession, base_dir: str, year: int) -> DataFrame:
     orders_table = _load_orders(spark, base_dir, new_work_dir(spark, "orders-table"))
     payments_table = _load_payments(spark, base_dir, new_work_dir(spark, "payments-table"))
-    report = report_ops.declined_legitimate_report(
+    return report_ops.declined_legitimate_report(
         landing_job.order_table(spark, orders_table), landing_job.payment_table(spark, payments_table), year
     )
-    published, _ = publish_report(report, new_work_dir(spark, "report"), year)
+
+
+def report_from_landing_merged(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The report over the order and payment tables after merging the landing files; published."""
+    published, _ = publish_report(_merged_report(spark, base_dir, year), new_work_dir(spark, "report"), year)
     return published
 
 
@@ -511,3 +514,15 @@ def report_monthly_close(spark: SparkSession, base_dir: str, year: int = DEFAULT
     """Closes every delivered month in turn: the report is issued anew, or kept where the month lacks files."""
     target = new_work_dir(spark, "report")
     return close_months(read_order_lines(spark, base_dir), read_payment_lines(spark, base_dir), target, year)
+
+
+def report_changes(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Publishes the report, merges the landing files, replaces the report and returns what changed in it."""
+    target = new_work_dir(spark, "report")
+    publish_parquet(_report(spark, base_dir, year), target)
+    return replace_report(_merged_report(spark, base_dir, year), target)
+
+
+def payment_decline_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per payment method and hour, whether legitimate payments were declined far more often than in the weeks before."""
+    return incidents.decline_incidents(read_payments(spark, base_dir))

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import in_calendar_year
-from orderlens.operators.report import REPORT_SORT_KEYS, declined_legitimate_report
+from orderlens.operators.changes import report_changes
+from orderlens.operators.report import REPORT_SORT_KEYS, declined_legitimate_report, sort_report
 from orderlens.sinks.publish import publish_parquet
+from orderlens.sinks.scratch import saved
 from orderlens.sources.text import ORDER_SEPARATOR, list_files, read_order_files, read_payment_files
 
 log = logging.getLogger(__name__)
@@ -105,6 +107,19 @@ def publish_report(report: DataFrame, output_path: str, year: int) -> tuple[Data
     return published, audit
 
 
+def replace_report(report: DataFrame, output_path: str) -> DataFrame:
+    """Replaces the report published at ``output_path`` and returns what that changed in it.
+
+    The changes are written down before the old report goes, so a failure loses neither.
+    """
+    rows = saved(report, "new-report")
+    changes = saved(report_changes(report.sparkSession.read.parquet(output_path), rows), "report-changes")
+    # Rows of one stuck checkout have equal sort keys; the hidden number spreads them over several tasks.
+    spread = rows.withColumn("_spread", F.monotonically_increasing_id())
+    publish_parquet(sort_report(spread, "_spread").drop("_spread"), output_path)
+    return changes
+
+
 class MissingInput(RuntimeError):
     """Raised when an input folder holds no file to read."""
 
