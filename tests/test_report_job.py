@@ -115,8 +115,8 @@ def test_an_empty_input_folder_leaves_the_published_report_alone(spark, tmp_path
     (payments_dir / "pagamentos-2025-01.json").write_text(PAYMENT_FILE)
     target = str(tmp_path / "relatorio")
     job = lambda orders, payments, **options: run_report_job(spark, str(orders), str(payments), target, 2025, "|", False, **options)
-    assert job(orders_dir, payments_dir).audit.row_count == 6
+    assert job(orders_dir, payments_dir).audit.row_count == len(EXPECTED)
     for orders, payments, options in [(orders_dir, empty, {}), (empty, payments_dir, {}), (orders_dir, payments_dir, {"order_files": "x*"})]:
         with pytest.raises(MissingInput):
             job(orders, payments, **options)
-    assert spark.read.parquet(target).count() == 6
+    assert spark.read.parquet(target).count() == len(EXPECTED)
