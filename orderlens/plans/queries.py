@@ -14,10 +14,10 @@ from orderlens.operators import customers, drift, expressions, incidents, landin
 from orderlens.operators import models as model_ops
 from orderlens.operators import orders as order_ops
 from orderlens.operators import payments as payment_ops
-from orderlens.operators import quality, versions
+from orderlens.operators import outcomes, quality, versions
 from orderlens.operators import report as report_ops
 from orderlens.operators import summaries
-from orderlens.plans import landing_job
+from orderlens.plans import erasure, landing_job
 from orderlens.plans.monthly_close import close_months
 from orderlens.plans.monthly_report import build_monthly_report
 from orderlens.plans.report_job import audit_report, publish_report, replace_report
@@ -526,3 +526,28 @@ def report_changes(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR)
 def payment_decline_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per payment method and hour, whether legitimate payments were declined far more often than in the weeks before."""
     return incidents.decline_incidents(read_payments(spark, base_dir))
+
+
+def declined_legitimate_outcome(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """What became of each order of the year whose legitimate payment was declined: paid, bought again or lost."""
+    affected = declined_legitimate_orders(spark, base_dir, year)
+    return outcomes.decline_outcomes(affected, read_orders(spark, base_dir), read_payments(spark, base_dir))
+
+
+def legitimate_decline_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often legitimate payments are declined per combination of state, method, product and hour."""
+    return outcomes.decline_drivers(read_orders(spark, base_dir), read_payments(spark, base_dir), read_states(spark, base_dir))
+
+
+def customer_erasure(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Publishes the report, then erases customers without orders since 2024 from it and from a copy of the tables."""
+    report = new_work_dir(spark, "report")
+    publish_parquet(_report(spark, base_dir, year), report)
+    tables = {
+        "pedidos": read_orders(spark, base_dir),
+        "pagamentos": read_payments(spark, base_dir),
+        "pedidos_linhas": read_order_lines(spark, base_dir),
+        "pagamentos_linhas": read_payment_lines(spark, base_dir),
+    }
+    customers = erasure.inactive_customers(erasure.order_rows(tables["pedidos"], tables["pedidos_linhas"]))
+    return erasure.erase_customers(tables, customers, new_work_dir(spark, "tables"), report)

@@ -107,6 +107,13 @@ def publish_report(report: DataFrame, output_path: str, year: int) -> tuple[Data
     return published, audit
 
 
+def publish_sorted(rows: DataFrame, output_path: str) -> None:
+    """Publishes report rows in report order."""
+    # Rows of one stuck checkout have equal sort keys; the hidden number spreads them over several tasks.
+    spread = rows.withColumn("_spread", F.monotonically_increasing_id())
+    publish_parquet(sort_report(spread, "_spread").drop("_spread"), output_path)
+
+
 def replace_report(report: DataFrame, output_path: str) -> DataFrame:
     """Replaces the report published at ``output_path`` and returns what that changed in it.
 
@@ -114,9 +121,7 @@ def replace_report(report: DataFrame, output_path: str) -> DataFrame:
     """
     rows = saved(report, "new-report")
     changes = saved(report_changes(report.sparkSession.read.parquet(output_path), rows), "report-changes")
-    # Rows of one stuck checkout have equal sort keys; the hidden number spreads them over several tasks.
-    spread = rows.withColumn("_spread", F.monotonically_increasing_id())
-    publish_parquet(sort_report(spread, "_spread").drop("_spread"), output_path)
+    publish_sorted(rows, output_path)
     return changes
 
 
