@@ -30,6 +30,8 @@ DOCUMENTS_PER_LANGUAGE, TRAINING_LINES, LINES_PER_CHAIN = 400, 12_000, 4
 #: A word is clear if one language has this probability; so must be this share of the words for a document to stay in a corpus.
 CLEAR_WORD, CLEAR_SHARE = 0.8, 0.5
 BOUNDARY = np.uint32(32)
+#: Bytes of text labelled at once. The label probabilities of a block take over a hundred times its size.
+LABEL_BYTES = 1 << 18
 
 
 def word_items(data: np.ndarray, offsets: np.ndarray) -> tuple[Items, np.ndarray]:
@@ -91,7 +93,7 @@ def _labeller(languages: list[str], model: ChainModel | None) -> Callable[[Itera
     names = np.array([*languages, UNKNOWN], dtype=object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, block_bytes=LABEL_BYTES):
             best, score, clear = np.full(len(rows), len(languages)), np.zeros(len(rows)), np.zeros(len(rows))
             if model is not None:
                 items, bounds = word_items(data, offsets)
