@@ -54,8 +54,9 @@ def erase_customers(tables: dict[str, DataFrame], customers: DataFrame, target:
     ``tables`` holds orders, payments and the delivered lines of both under their stored names; ``target``
     must be another folder than theirs. Every row or line that contains an order id of these customers goes,
     even a broken line; all others stay as they are, copies included. The report at ``report_path`` loses the
-    same orders. It is replaced first, so a run that failed can be repeated. The tables read and the report
-    that was replaced, kept beside the new one, still hold the orders: remove them once the result is checked.
+    same orders. It is replaced first, so a run that failed can be repeated. The tables read, the
+    replaced report kept beside the new one and the session's work folder still name these orders: remove them
+    once the result is checked.
 
     Returns ``table_name``, ``rows_before`` and ``rows_removed``, one row per table.
     """
