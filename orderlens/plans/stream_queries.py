@@ -12,22 +12,35 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlens.operators import models
 from orderlens.schemas import LINE_SCHEMA, ORDER_SCHEMA, PAYMENT_SCHEMA
 from orderlens.session import new_work_dir
-from orderlens.sources.tables import read_orders, read_payments, read_states
+from orderlens.sinks.publish import is_folder
+from orderlens.sources.tables import read_orders, read_payments, read_states, table_path
 from orderlens.streaming import landing as landing_streams
 from orderlens.streaming import payments as payment_streams
 from orderlens.streaming.core import file_stream, run_complete_table, run_to_files
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A stored table as a stream, whether it is a folder of Parquet files or a single one.
+
+    A file stream watches folders, so a single file is picked by its name from the folder it lies in.
+    """
+    path = table_path(base_dir, name)
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema)
+    return file_stream(spark, base_dir, schema, f"{name}.parquet")
+
+
 def payments_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return file_stream(spark, base_dir, PAYMENT_SCHEMA, "pagamentos.parquet")
+    return table_stream(spark, base_dir, "pagamentos", PAYMENT_SCHEMA)
 
 
 def orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return file_stream(spark, base_dir, ORDER_SCHEMA, "pedidos.parquet")
+    return table_stream(spark, base_dir, "pedidos", ORDER_SCHEMA)
 
 
 def _lines_stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:

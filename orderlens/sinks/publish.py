@@ -53,6 +53,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def restore_interrupted(spark: SparkSession, target: str) -> bool:
     """Moves the latest replaced copy back if a killed publish left ``target`` missing; true if it did.
 

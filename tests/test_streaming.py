@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
+from orderlens.plans import stream_queries
 from orderlens.schemas import ORDER_SCHEMA, PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from orderlens.sources.tables import read_orders, read_payments
 from orderlens.streaming import payments as payment_streams
@@ -216,3 +218,20 @@ def test_seven_days_are_as_long_across_a_clock_change(spark):
         assert payment_streams.orders_payments_within(orders, payments, 7).count() == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "stream_fraud_rate_sliding",
+    ],
+)
+def test_a_table_stored_as_a_folder_of_files_is_streamed_whole(spark, small_dir, tmp_path, query):
+    for name in ("pagamentos", "pagamentos_linhas"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    run = getattr(stream_queries, query)
+    rows = [
+        sorted(repr([round(v, 6) if isinstance(v, float) else v for v in row]) for row in run(spark, folder).collect())
+        for folder in (small_dir, str(tmp_path))
+    ]
+    assert rows[0] and rows[0] == rows[1]
