@@ -44,7 +44,7 @@ def orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _lines_stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    return file_stream(spark, base_dir, LINE_SCHEMA, f"{table}.parquet")
+    return table_stream(spark, base_dir, table, LINE_SCHEMA)
 
 
 def _to_files(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:

@@ -224,6 +224,7 @@ def test_seven_days_are_as_long_across_a_clock_change(spark):
     "query",
     [
         "stream_fraud_rate_sliding",
+        "stream_landing_payments_ingest",
     ],
 )
 def test_a_table_stored_as_a_folder_of_files_is_streamed_whole(spark, small_dir, tmp_path, query):
