@@ -227,6 +227,7 @@ def test_seven_days_are_as_long_across_a_clock_change(spark):
         "stream_landing_payments_ingest",
         "stream_method_running_totals",
         "stream_payment_counts_hourly",
+        "stream_retry_sessions",
     ],
 )
 def test_a_table_stored_as_a_folder_of_files_is_streamed_whole(spark, small_dir, tmp_path, query):
