@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import utc_month
-from orderlens.operators.landing import validate_order_lines, validate_payment_lines
+from orderlens.operators.landing import valid_payments, validate_order_lines
 from orderlens.operators.report import (
     REPORT_SORT_KEYS,
     filter_declined_legitimate,
@@ -79,7 +79,7 @@ def load_month(
     orders_path, payments_path = tables
     valid = F.col("reason").isNull()
     changed = saved(validate_order_lines(order_lines, states).where(valid).select("ID_PEDIDO", "DATA_CRIACAO"), "changed-orders")
-    paid = validate_payment_lines(payment_lines).where(valid).select(F.col("id_pedido").alias("ID_PEDIDO"))
+    paid = valid_payments(payment_lines).select(F.col("id_pedido").alias("ID_PEDIDO"))
     named = order_table(spark, orders_path).join(changed.select("ID_PEDIDO").union(paid).distinct(), "ID_PEDIDO", "left_semi")
     notes, run = f"{orders_path}/report-months", uuid.uuid4().hex
     touched = _months(named, year) | _months(changed, year)
