@@ -11,7 +11,7 @@ from orderlens.plans import stream_queries
 from orderlens.schemas import ORDER_SCHEMA, PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from orderlens.sources.tables import read_orders, read_payments
 from orderlens.streaming import payments as payment_streams
-from orderlens.streaming.core import file_stream, run_complete_table, run_to_files
+from orderlens.streaming.core import STATE_STORE, file_stream, run_complete_table, run_to_files
 
 
 def _stage(payments, folder, parts: int, part: int) -> None:
@@ -198,6 +198,25 @@ def test_sessions_in_append_mode_with_a_watermark_are_final(spark, small_dir, tm
     assert emitted.exceptAll(batch).count() == 0
 
 
+@pytest.mark.parametrize("first_store", ["RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider"])
+def test_session_state_is_kept_on_disk_unless_the_stream_began_with_another_store(spark, small_dir, tmp_path, first_store):
+    payments = read_payments(spark, small_dir)
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    if first_store.startswith("HDFS"):
+        spark.conf.set(STATE_STORE, f"org.apache.spark.sql.execution.streaming.state.{first_store}")
+    try:
+        for part in range(2):
+            _stage(payments, landing, 2, part)
+            run_complete_table(payment_streams.retry_sessions(file_stream(spark, landing, PAYMENT_SCHEMA)), out, ckpt)
+            assert first_store in (tmp_path / "ckpt" / "offsets" / str(part)).read_text()
+            spark.conf.unset(STATE_STORE)
+    finally:
+        spark.conf.unset(STATE_STORE)
+    got, expected = spark.read.parquet(out), payment_streams.retry_sessions(payments)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+
+
 def test_an_attempt_after_exactly_the_gap_continues_the_session(spark):
     start = datetime(2025, 7, 1, 12, tzinfo=timezone.utc)
     times = [start, start + timedelta(minutes=30), start + timedelta(minutes=60, microseconds=1)]
